@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from portolan.operators import legs as _legs
-from portolan.sources.tables import read_tables
+from portolan.operators import reports as _reports
+from portolan.sources.tables import logical_tables, read_tables
 
 
 def stop_ordinals(spark: SparkSession, path: str) -> DataFrame:
@@ -19,3 +20,66 @@ def route_legs(spark: SparkSession, path: str) -> DataFrame:
     """Legs, first and last leg, origin cruise and departure of every booking call."""
     db = read_tables(spark, path, ["booking_request", "portincruise", "cruise"])
     return _legs.route_legs(db["booking_request"], db["portincruise"], db["cruise"])
+
+
+# Closing date of the reporting period the report jobs use unless told otherwise.
+PERIOD_CLOSE = "2026-06-30"
+
+
+def _db(spark: SparkSession, path: str, *names: str) -> dict[str, DataFrame]:
+    return logical_tables(read_tables(spark, path, names))
+
+
+def ship_activity(spark: SparkSession, path: str) -> DataFrame:
+    """Cruises, bookings and revenue per ship; equal prices summed once."""
+    db = _db(spark, path, "ship", "ticket", "shipmanifest", "shipincruise")
+    return _reports.ship_activity(db["ship"], db["ticket"], db["shipmanifest"], db["shipincruise"])
+
+
+def ship_activity_true_totals(spark: SparkSession, path: str) -> DataFrame:
+    """Cruises, bookings and true revenue totals per ship."""
+    db = _db(spark, path, "ship", "ticket", "shipmanifest", "shipincruise")
+    return _reports.ship_activity(db["ship"], db["ticket"], db["shipmanifest"], db["shipincruise"],
+                                  distinct_sums=False)
+
+
+def busiest_captains(spark: SparkSession, path: str) -> DataFrame:
+    """Captains tied for most cruises with ship mix, stop visits and countries."""
+    db = _db(spark, path, "captain", "shipincruise", "ship", "cruise", "portincruise", "port")
+    return _reports.busiest_captains(db["captain"], db["shipincruise"], db["ship"], db["cruise"],
+                                     db["portincruise"], db["port"])
+
+
+def busiest_captains_passenger(spark: SparkSession, path: str) -> DataFrame:
+    """Busiest captains ranked over cruises with stops, keeping passenger captains."""
+    db = _db(spark, path, "captain", "shipincruise", "ship", "cruise", "portincruise", "port")
+    return _reports.busiest_captains_passenger(db["captain"], db["shipincruise"], db["ship"],
+                                               db["cruise"], db["portincruise"], db["port"])
+
+
+def cruise_revenue(spark: SparkSession, path: str, as_of: str = PERIOD_CLOSE) -> DataFrame:
+    """Stops, convoy size and paid revenue of the cruises of the last year."""
+    db = _db(spark, path, "cruise", "portincruise", "shipincruise", "ticket", "shipmanifest")
+    return _reports.cruise_revenue(db["cruise"], db["portincruise"], db["shipincruise"],
+                                   db["ticket"], db["shipmanifest"], as_of=as_of)
+
+
+def client_activity(spark: SparkSession, path: str) -> DataFrame:
+    """Paid bookings, span lengths and cruises per client."""
+    db = _db(spark, path, "client", "ticket", "shipmanifest", "portincruise")
+    return _reports.client_activity(db["client"], db["ticket"], db["shipmanifest"],
+                                    db["portincruise"])
+
+
+def client_activity_true_totals(spark: SparkSession, path: str) -> DataFrame:
+    """Client activity with span lengths summed per booking."""
+    db = _db(spark, path, "client", "ticket", "shipmanifest", "portincruise")
+    return _reports.client_activity(db["client"], db["ticket"], db["shipmanifest"],
+                                    db["portincruise"], distinct_sums=False)
+
+
+def decommission_reasons(spark: SparkSession, path: str, as_of: str = PERIOD_CLOSE) -> DataFrame:
+    """Ships retired per year over five years and the commonest reasons."""
+    db = _db(spark, path, "ship", "refcode")
+    return _reports.decommission_reasons(db["actofdecommission"], db["decommissionreason"],
+                                         as_of=as_of)
