@@ -5,8 +5,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from portolan.operators import audit as _audit
 from portolan.operators import legs as _legs
 from portolan.operators import reports as _reports
+from portolan.session import snapshot_path, write_snapshot
 from portolan.sources.tables import logical_tables, read_tables
 
 
@@ -83,3 +85,57 @@ def decommission_reasons(spark: SparkSession, path: str, as_of: str = PERIOD_CLO
     db = _db(spark, path, "ship", "refcode")
     return _reports.decommission_reasons(db["actofdecommission"], db["decommissionreason"],
                                          as_of=as_of)
+
+
+AUDITED = ("refcode", "port", "cargo", "captain", "client", "ship", "cruise", "portincruise",
+           "shipincruise", "ticket", "shipmanifest")
+
+
+def audit_not_null(spark: SparkSession, path: str) -> DataFrame:
+    """NULLs in required columns of every logical table."""
+    return _audit.audit_not_null(read_tables(spark, path, AUDITED))
+
+
+def audit_checks(spark: SparkSession, path: str) -> DataFrame:
+    """Rows breaking the declared range, enumeration and cross-column rules."""
+    return _audit.audit_checks(read_tables(spark, path, AUDITED))
+
+
+def audit_primary_keys(spark: SparkSession, path: str) -> DataFrame:
+    """Duplicated primary-key values."""
+    return _audit.audit_primary_keys(read_tables(spark, path, AUDITED))
+
+
+def audit_unique(spark: SparkSession, path: str) -> DataFrame:
+    """Duplicated alternate-key values."""
+    return _audit.audit_unique(read_tables(spark, path, AUDITED))
+
+
+def audit_foreign_keys(spark: SparkSession, path: str) -> DataFrame:
+    """Child rows whose references have no parent."""
+    return _audit.audit_foreign_keys(read_tables(spark, path, AUDITED))
+
+
+def audit_ship_subtype(spark: SparkSession, path: str) -> DataFrame:
+    """Ships whose type disagrees with the cargo-only columns."""
+    return _audit.audit_ship_subtype(read_tables(spark, path, ["ship"])["ship"])
+
+
+def audit_captain_overlaps(spark: SparkSession, path: str) -> DataFrame:
+    """Pairs of one captain's assignments on cruises whose dates meet."""
+    db = read_tables(spark, path, ["shipincruise", "cruise"])
+    return _audit.audit_captain_overlaps(db["shipincruise"], db["cruise"])
+
+
+def audit_booking_spans(spark: SparkSession, path: str) -> DataFrame:
+    """Stored bookings with empty, unknown, cross-cruise or foreign-stop spans."""
+    db = read_tables(spark, path, ["ticket", "shipmanifest", "portincruise"])
+    return _audit.audit_booking_spans(db["ticket"], db["shipmanifest"], db["portincruise"])
+
+
+def audit_all(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """One integrity pass: every violation written to one new snapshot table, read back."""
+    violations = _audit.audit_all(read_tables(spark, path, AUDITED))
+    target = out_dir or snapshot_path(spark, "violations")
+    write_snapshot(violations, target)
+    return spark.read.parquet(target)
