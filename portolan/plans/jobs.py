@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from portolan.operators import audit as _audit
+from portolan.operators import booking as _booking
 from portolan.operators import legs as _legs
 from portolan.operators import reports as _reports
 from portolan.session import snapshot_path, write_snapshot
@@ -139,3 +140,114 @@ def audit_all(spark: SparkSession, path: str, out_dir: str | None = None) -> Dat
     target = out_dir or snapshot_path(spark, "violations")
     write_snapshot(violations, target)
     return spark.read.parquet(target)
+
+
+BOOKING = ("booking_request", "ticket", "shipmanifest", "client", "ship", "cargo", "port",
+           "refcode", "portincruise", "cruise")
+
+
+def _fleet(spark: SparkSession, path: str, *names: str):
+    db = read_tables(spark, path, names)
+    return db, _booking.fleet(db)
+
+
+def ticket_capacity_snapshot(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Paid and held stored tickets per ship, cabin and leg, written as a snapshot."""
+    db, fl = _fleet(spark, path, "ticket", "portincruise")
+    target = out_dir or snapshot_path(spark, "ticket_capacity")
+    write_snapshot(_booking.ticket_capacity_snapshot(db["ticket"], fl.stops), target)
+    return spark.read.parquet(target)
+
+
+def freight_capacity_snapshot(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Paid and held stored freight weight per ship and leg, written as a snapshot."""
+    db, fl = _fleet(spark, path, "shipmanifest", "portincruise")
+    target = out_dir or snapshot_path(spark, "freight_capacity")
+    write_snapshot(_booking.freight_capacity_snapshot(db["shipmanifest"], fl.stops), target)
+    return spark.read.parquet(target)
+
+
+def overbooked_cabin_legs(spark: SparkSession, path: str) -> DataFrame:
+    """Legs where stored paid tickets exceed the cabin's seats."""
+    db, fl = _fleet(spark, path, "ticket", "ship", "refcode", "portincruise")
+    return _booking.overbooked_cabin_legs(fl, _booking.ticket_capacity_snapshot(db["ticket"], fl.stops))
+
+
+def overloaded_ship_legs(spark: SparkSession, path: str) -> DataFrame:
+    """Legs where stored paid freight exceeds the ship's tonnage."""
+    db, fl = _fleet(spark, path, "shipmanifest", "ship", "refcode", "portincruise")
+    return _booking.overloaded_ship_legs(
+        fl, _booking.freight_capacity_snapshot(db["shipmanifest"], fl.stops))
+
+
+def cabin_occupancy(spark: SparkSession, path: str) -> DataFrame:
+    """Visible stored tickets per ticket request and leg, against seats."""
+    db, fl = _fleet(spark, path, "booking_request", "ticket", "ship", "refcode", "portincruise", "cruise")
+    req = _booking.distinct_requests(db["booking_request"], "ticket")
+    return _booking.cabin_occupancy(fl, req, _booking.ticket_capacity_snapshot(db["ticket"], fl.stops))
+
+
+def price_tickets(spark: SparkSession, path: str) -> DataFrame:
+    """Price quote of every ticket request."""
+    db, fl = _fleet(spark, path, "booking_request", "ship", "refcode", "portincruise")
+    return _booking.price_tickets(fl, _booking.distinct_requests(db["booking_request"], "ticket"))
+
+
+def quote_tickets(spark: SparkSession, path: str) -> DataFrame:
+    """Every ticket request judged against the stored tickets alone."""
+    db, fl = _fleet(spark, path, "booking_request", "ticket", "client", "ship", "refcode",
+                    "portincruise", "cruise")
+    req = _booking.distinct_requests(db["booking_request"], "ticket")
+    return _booking.quote_tickets(fl, req, db["ticket"], db["client"])
+
+
+def ticket_price_check(spark: SparkSession, path: str) -> DataFrame:
+    """Stored tickets whose cost disagrees with rate times legs."""
+    db, fl = _fleet(spark, path, "ticket", "ship", "refcode", "portincruise")
+    return _booking.ticket_price_check(fl, db["ticket"])
+
+
+def displaced_holds(spark: SparkSession, path: str) -> DataFrame:
+    """Stored holds that late-paying ticket requests ignore."""
+    db, fl = _fleet(spark, path, "booking_request", "ticket", "portincruise", "cruise")
+    return _booking.displaced_holds(fl, _booking.distinct_requests(db["booking_request"], "ticket"),
+                                    db["ticket"])
+
+
+def ship_load(spark: SparkSession, path: str) -> DataFrame:
+    """Peak visible stored freight per manifest request, against tonnage."""
+    db, fl = _fleet(spark, path, "booking_request", "shipmanifest", "ship", "refcode",
+                    "portincruise", "cruise")
+    req = _booking.distinct_requests(db["booking_request"], "manifest")
+    return _booking.ship_load(fl, req, _booking.freight_capacity_snapshot(db["shipmanifest"], fl.stops))
+
+
+def select_cargo(spark: SparkSession, path: str) -> DataFrame:
+    """Accepted and skipped items of every manifest request, in list order."""
+    db, fl = _fleet(spark, path, "booking_request", "shipmanifest", "ship", "cargo", "refcode",
+                    "portincruise", "cruise")
+    req = _booking.distinct_requests(db["booking_request"], "manifest").filter("cargo IS NOT NULL")
+    loads = _booking.ship_load(fl, req, _booking.freight_capacity_snapshot(db["shipmanifest"], fl.stops))
+    return _booking.select_cargo(fl, req, db["cargo"], loads)
+
+
+def price_manifests(spark: SparkSession, path: str) -> DataFrame:
+    """Price quote of every manifest request."""
+    db, fl = _fleet(spark, path, *BOOKING)
+    req = _booking.distinct_requests(db["booking_request"], "manifest")
+    return _booking.price_manifests(fl, req, db["cargo"],
+                                    _booking.freight_capacity_snapshot(db["shipmanifest"], fl.stops))
+
+
+def quote_manifests(spark: SparkSession, path: str) -> DataFrame:
+    """Every manifest request judged against the stored manifests alone."""
+    db, fl = _fleet(spark, path, *BOOKING)
+    req = _booking.distinct_requests(db["booking_request"], "manifest")
+    return _booking.quote_manifests(fl, req, db["cargo"],
+                                    _booking.freight_capacity_snapshot(db["shipmanifest"], fl.stops))
+
+
+def manifest_price_check(spark: SparkSession, path: str) -> DataFrame:
+    """Stored manifests whose cost disagrees with the freight formula."""
+    db, fl = _fleet(spark, path, "shipmanifest", "ship", "port", "refcode", "portincruise")
+    return _booking.manifest_price_check(fl, db["shipmanifest"])
