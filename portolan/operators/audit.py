@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portolan.functions.columns import enum_is, key_text, union_all
-from portolan.operators.legs import span_bounds, stop_ordinals
+from portolan.operators.legs import span_bounds, stop_index
 from portolan.sources.schemas import CODESETS
 from portolan.sources.tables import acts_of_decommission, cabins, manifest_rows
 
@@ -373,7 +373,7 @@ def audit_booking_spans(ticket: DataFrame, shipmanifest: DataFrame,
                         portincruise: DataFrame) -> DataFrame:
     """Stored bookings whose span is empty, names an unknown stop, crosses cruises, or
     includes stops of other cruises (first problem only): ``table, bookingid, problem``."""
-    stops_ord = stop_ordinals(portincruise)
+    stops_ord = stop_index(portincruise)
     spans = (ticket.select(F.lit("ticket").alias("table"), F.col("ticketid").alias("bookingid"),
                            "fromport", "toport")
              .unionByName(shipmanifest.select(F.lit("shipmanifest").alias("table"),

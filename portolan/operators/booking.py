@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portolan.functions.columns import HOLD_RATE, dec, price_in_range, sees_holds
-from portolan.operators.legs import expand_legs, span_bounds, stop_ordinals
+from portolan.operators.legs import StopIndex, expand_legs, span_bounds, stop_index
 from portolan.sources.tables import cabins, codelist
 
 Db = dict[str, DataFrame]
@@ -43,7 +43,7 @@ def distinct_requests(booking_request: DataFrame, kind: str) -> DataFrame:
 class Fleet:
     """Lookups shared by capacity and pricing, each keyed for an equi-join."""
 
-    stops: DataFrame        # numberincruise, cruiseid, portid, ordinal, position
+    stops: StopIndex        # numbered stops
     cabin_rates: DataFrame  # shipid, cabinid, seats, cabin_rate (NULL: unknown or listed twice)
     ships: DataFrame        # shipid, tonnage, freight_rate, ship_typeid, costcoef
     stop_fees: DataFrame    # numberincruise, fee (unloading cost of the stop's port)
@@ -52,7 +52,7 @@ class Fleet:
 
 def fleet(db: Db) -> Fleet:
     """Build the lookups from the stored tables present in ``db``."""
-    stops = stop_ordinals(db["portincruise"])
+    stops = stop_index(db["portincruise"])
     cabin_rates = ships = stop_fees = departures = None
     if "ship" in db and "refcode" in db:
         listed = (cabins(db["ship"]).groupBy("shipid", "cabinid")
@@ -96,7 +96,7 @@ def own_legs(bounded: DataFrame) -> Column:
 
 # ---------------------------------------------------------------- tickets
 
-def ticket_capacity_snapshot(ticket: DataFrame, stops: DataFrame, same_cruise: bool = False) -> DataFrame:
+def ticket_capacity_snapshot(ticket: DataFrame, stops: StopIndex, same_cruise: bool = False) -> DataFrame:
     """Paid and held stored tickets per ``(shipid, cabinid, leg)``."""
     legs = expand_legs(span_bounds(ticket.select("shipid", "cabinid", "fromport", "toport",
                                                  "paymentdate"), stops), stops, same_cruise)
@@ -195,7 +195,7 @@ def manifest_weight(items: Column) -> Column:
                                   .cast(WEIGHT)), zero)
 
 
-def freight_capacity_snapshot(shipmanifest: DataFrame, stops: DataFrame,
+def freight_capacity_snapshot(shipmanifest: DataFrame, stops: StopIndex,
                               same_cruise: bool = False) -> DataFrame:
     """Paid and held stored freight weight per ``(shipid, leg)``."""
     m = shipmanifest.select("shipid", "fromport", "toport", "paymentdate",

@@ -5,11 +5,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from portolan.operators import admission as _admission
 from portolan.operators import audit as _audit
 from portolan.operators import booking as _booking
+from portolan.operators import ledger as _ledger
 from portolan.operators import legs as _legs
 from portolan.operators import reports as _reports
-from portolan.session import snapshot_path, write_snapshot
+from portolan.session import run_id, snapshot_path, write_snapshot
 from portolan.sources.tables import logical_tables, read_tables
 
 
@@ -251,3 +253,52 @@ def manifest_price_check(spark: SparkSession, path: str) -> DataFrame:
     """Stored manifests whose cost disagrees with the freight formula."""
     db, fl = _fleet(spark, path, "shipmanifest", "ship", "port", "refcode", "portincruise")
     return _booking.manifest_price_check(fl, db["shipmanifest"])
+
+
+def _outcome_paths(spark: SparkSession, out_dir: str | None, *names: str) -> list[str]:
+    run = run_id()
+    return [f"{out_dir.rstrip('/')}/{n}" if out_dir else snapshot_path(spark, n, run) for n in names]
+
+
+def buy_tickets(spark: SparkSession, path: str, out_dir: str | None = None,
+                same_cruise: bool = False) -> DataFrame:
+    """Admit ticket requests in call order; write the outcomes and the new ticket snapshot."""
+    db, fl = _fleet(spark, path, "booking_request", "ticket", "client", "ship", "refcode",
+                    "portincruise", "cruise")
+    req = _booking.distinct_requests(db["booking_request"], "ticket")
+    outcomes_path, tickets_path = _outcome_paths(
+        spark, out_dir, "ticket_outcomes_same_cruise" if same_cruise else "ticket_outcomes", "ticket")
+    write_snapshot(_admission.buy_tickets(fl, req, db["ticket"], db["client"], same_cruise), outcomes_path)
+    outcomes = spark.read.parquet(outcomes_path)
+    if not same_cruise:
+        write_snapshot(_ledger.merge_tickets(db["ticket"], _admission.accepted_tickets(outcomes, req)),
+                       tickets_path)
+    return outcomes
+
+
+def buy_tickets_same_cruise(spark: SparkSession, path: str) -> DataFrame:
+    """Ticket admission where spans must stay within the origin cruise."""
+    return buy_tickets(spark, path, same_cruise=True)
+
+
+def buy_manifests(spark: SparkSession, path: str, out_dir: str | None = None,
+                  same_cruise: bool = False) -> DataFrame:
+    """Admit manifest requests in call order; write the outcomes and the new manifest snapshot."""
+    db, fl = _fleet(spark, path, *BOOKING)
+    req = _booking.distinct_requests(db["booking_request"], "manifest")
+    outcomes_path, manifests_path = _outcome_paths(
+        spark, out_dir, "manifest_outcomes_same_cruise" if same_cruise else "manifest_outcomes",
+        "shipmanifest")
+    write_snapshot(_admission.buy_manifests(fl, req, db["shipmanifest"], db["client"], db["cargo"],
+                                            same_cruise), outcomes_path)
+    outcomes = spark.read.parquet(outcomes_path)
+    if not same_cruise:
+        write_snapshot(_ledger.merge_manifests(db["shipmanifest"],
+                                               _admission.accepted_manifests(outcomes, req)),
+                       manifests_path)
+    return outcomes
+
+
+def buy_manifests_same_cruise(spark: SparkSession, path: str) -> DataFrame:
+    """Manifest admission where spans must stay within the origin cruise."""
+    return buy_manifests(spark, path, same_cruise=True)
