@@ -6,12 +6,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from portolan.operators import admission as _admission
+from portolan.operators import approx as _approx
 from portolan.operators import audit as _audit
 from portolan.operators import booking as _booking
 from portolan.operators import ledger as _ledger
 from portolan.operators import legs as _legs
+from portolan.operators import maintenance as _maintenance
 from portolan.operators import reports as _reports
-from portolan.session import run_id, snapshot_path, write_snapshot
+from portolan.plans import batch as _batch
+from portolan.session import cut_lineage, run_id, snapshot_path, write_snapshot
+from portolan.sources import requests as _requests
+from portolan.sources import tables as _tables
 from portolan.sources.tables import logical_tables, read_tables
 
 
@@ -302,3 +307,106 @@ def buy_manifests(spark: SparkSession, path: str, out_dir: str | None = None,
 def buy_manifests_same_cruise(spark: SparkSession, path: str) -> DataFrame:
     """Manifest admission where spans must stay within the origin cruise."""
     return buy_manifests(spark, path, same_cruise=True)
+
+
+def load_tables(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Typed load: the eighteen logical tables written as new snapshots, with row counts."""
+    return _tables.load_tables(spark, path, out_dir)
+
+
+def conform_rows(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Text-length conformance: conforming and rejected rows written per table; the report
+    of over-long values returned."""
+    report, split = _maintenance.conform_rows(read_tables(spark, path, ["refcode", "port", "captain",
+                                                                          "client", "ship"]))
+    run = run_id()
+    for table, (good, bad) in split.items():
+        base = f"{out_dir.rstrip('/')}/{table}" if out_dir else None
+        write_snapshot(good, f"{base}/conforming" if base else snapshot_path(spark, f"{table}_conforming", run))
+        write_snapshot(bad, f"{base}/rejected" if base else snapshot_path(spark, f"{table}_rejected", run))
+    return report
+
+
+def assign_ids(spark: SparkSession, path: str) -> DataFrame:
+    """Manifest ids for the new manifest calls, after the stored ones, in call order."""
+    db = read_tables(spark, path, ["shipmanifest", "booking_request"])
+    calls = db["booking_request"].filter("kind = 'manifest'").select("request_seq")
+    return _maintenance.assign_ids(calls, "request_seq", db["shipmanifest"], "manifestid")
+
+
+def update_rows(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Mark ships with a decommission act as retired, re-validating each changed row; the
+    new ship table is written as a snapshot and the change report returned."""
+    ship = read_tables(spark, path, ["ship"])["ship"]
+    updated, report = _maintenance.update_ships(ship, _maintenance.retire_changes(ship))
+    write_snapshot(updated, out_dir or snapshot_path(spark, "ship"))
+    return report
+
+
+def ingest_requests(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Deduplicate booking calls, write valid ticket and manifest requests and quarantine
+    malformed calls; return one row per distinct call."""
+    calls = cut_lineage(_requests.ingest_requests(read_tables(spark, path, ["booking_request"])
+                                                  ["booking_request"]))
+    tickets, manifests, quarantine = _requests.split_requests(calls)
+    paths = _outcome_paths(spark, out_dir, "ticket_requests", "manifest_requests", "quarantine")
+    for df, target in zip((tickets, manifests, quarantine), paths):
+        write_snapshot(df, target)
+    return calls.select("request_seq", "kind", "copies", "valid", "problem")
+
+
+def merge_tickets(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Stored tickets plus the accepted ticket bookings, written as a new snapshot."""
+    db, fl = _fleet(spark, path, "booking_request", "ticket", "client", "ship", "refcode",
+                    "portincruise", "cruise")
+    req = _booking.distinct_requests(db["booking_request"], "ticket")
+    outcomes = cut_lineage(_admission.buy_tickets(fl, req, db["ticket"], db["client"]))
+    merged = _ledger.merge_tickets(db["ticket"], _admission.accepted_tickets(outcomes, req))
+    target = out_dir or snapshot_path(spark, "ticket")
+    write_snapshot(merged, target)
+    return spark.read.parquet(target)
+
+
+def merge_manifests(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Stored manifests plus the accepted manifest bookings with their cargo rows, written
+    as a new snapshot."""
+    db, fl = _fleet(spark, path, *BOOKING)
+    req = _booking.distinct_requests(db["booking_request"], "manifest")
+    outcomes = cut_lineage(_admission.buy_manifests(fl, req, db["shipmanifest"], db["client"], db["cargo"]))
+    merged = _ledger.merge_manifests(db["shipmanifest"], _admission.accepted_manifests(outcomes, req))
+    target = out_dir or snapshot_path(spark, "shipmanifest")
+    write_snapshot(merged, target)
+    return spark.read.parquet(target)
+
+
+def booking_outcomes(spark: SparkSession, path: str) -> DataFrame:
+    """One outcome per distinct booking call from ticket and manifest admission."""
+    db, fl = _fleet(spark, path, *BOOKING)
+    return _batch.booking_outcomes(fl, db)
+
+
+def booking_batch(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """The nightly booking run: ingest, admit in call order, merge both ledgers and write the
+    outcomes; returns the written outcomes."""
+    db, fl = _fleet(spark, path, *BOOKING)
+    return _batch.booking_batch(spark, fl, db, out_dir)
+
+
+def report_pack(spark: SparkSession, path: str, as_of: str = PERIOD_CLOSE,
+                out_dir: str | None = None) -> DataFrame:
+    """The six reports for one as-of date, each written as a table; returns their row counts."""
+    return _batch.report_pack(spark, logical_tables(read_tables(spark, path, [
+        "ship", "captain", "client", "cruise", "portincruise", "port", "shipincruise", "ticket",
+        "shipmanifest", "refcode"])), as_of, out_dir)
+
+
+def approx_ship_activity(spark: SparkSession, path: str) -> DataFrame:
+    """Estimated distinct cruises, bookings and clients per ship."""
+    db = read_tables(spark, path, ["ship", "ticket", "shipmanifest", "shipincruise"])
+    return _approx.approx_ship_activity(db["ship"], db["ticket"], db["shipmanifest"], db["shipincruise"])
+
+
+def approx_cruise_clients(spark: SparkSession, path: str) -> DataFrame:
+    """Estimated distinct paying clients per cruise."""
+    db = read_tables(spark, path, ["ticket", "shipmanifest", "portincruise", "cruise"])
+    return _approx.approx_cruise_clients(db["ticket"], db["shipmanifest"], db["portincruise"], db["cruise"])
