@@ -248,6 +248,7 @@ def assignment_replayer():
         meets: dict = {}
         for p1, p2 in zip(edges["p1"].tolist(), edges["p2"].tolist()):
             meets.setdefault(p1, set()).add(p2)
+            meets.setdefault(p2, set()).add(p1)
         pk, uq, accepted, out = set(), set(), set(), []
         for pos, cru, shp, cap in zip(rows["position"].tolist(), rows["cruiseid"].tolist(),
                                       rows["shipid"].tolist(), rows["captainid"].tolist()):

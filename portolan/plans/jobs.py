@@ -14,9 +14,11 @@ from portolan.operators import legs as _legs
 from portolan.operators import maintenance as _maintenance
 from portolan.operators import reports as _reports
 from portolan.plans import batch as _batch
-from portolan.session import cut_lineage, run_id, snapshot_path, write_snapshot
+from portolan.session import checkpoint_dir, cut_lineage, run_id, snapshot_path, write_snapshot
 from portolan.sources import requests as _requests
 from portolan.sources import tables as _tables
+from portolan.streaming import batches as _batches
+from portolan.streaming import streams as _streams
 from portolan.sources.tables import logical_tables, read_tables
 
 
@@ -410,3 +412,53 @@ def approx_cruise_clients(spark: SparkSession, path: str) -> DataFrame:
     """Estimated distinct paying clients per cruise."""
     db = read_tables(spark, path, ["ticket", "shipmanifest", "portincruise", "cruise"])
     return _approx.approx_cruise_clients(db["ticket"], db["shipmanifest"], db["portincruise"], db["cruise"])
+
+
+def _stream_state(spark: SparkSession, name: str):
+    run = run_id()
+    log = _batches.BatchLog(spark, snapshot_path(spark, name, run))
+    return log, f"{checkpoint_dir(spark)}/streams/{name}/{run}"
+
+
+def _source(path: str, table: str) -> str:
+    return f"{path.rstrip('/')}/{table}*.parquet"
+
+
+def request_stream_ingest(spark: SparkSession, path: str) -> DataFrame:
+    """Booking calls read as a stream: repeats dropped, late arrivals flagged, valid requests
+    written per kind and malformed calls quarantined; one row per distinct call."""
+    log, checkpoint = _stream_state(spark, "request_intake")
+    _streams.run_until_caught_up(_streams.file_stream(spark, _source(path, "booking_request"), "booking_request"),
+                                 _streams.request_intake_handler(spark, log), checkpoint)
+    return _streams.request_intake_result(log)
+
+
+def validate_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Ship assignments validated as they arrive; one outcome per arriving row."""
+    db = read_tables(spark, path, ["cruise", "ship", "captain"])
+    log, checkpoint = _stream_state(spark, "assignment_intake")
+    _streams.run_until_caught_up(_streams.file_stream(spark, _source(path, "shipincruise"), "shipincruise"),
+                                 _streams.assignment_handler(spark, log, db["cruise"], db["ship"],
+                                                             db["captain"]), checkpoint)
+    return log.read("outcomes", _streams.ASSIGNMENT_OUTCOME)
+
+
+def book_ticket_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Ticket calls admitted as they arrive, the ledger growing batch by batch."""
+    db, fl = _fleet(spark, path, "ticket", "client", "ship", "refcode", "portincruise", "cruise")
+    log, checkpoint = _stream_state(spark, "ticket_booking")
+    _streams.run_until_caught_up(_streams.file_stream(spark, _source(path, "booking_request"), "booking_request"),
+                                 _streams.ticket_booking_handler(spark, log, fl, db["ticket"], db["client"]),
+                                 checkpoint)
+    return log.read("outcomes", _streams.TICKET_OUTCOME_SCHEMA)
+
+
+def book_manifest_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Manifest calls admitted as they arrive, the ledger growing batch by batch."""
+    db, fl = _fleet(spark, path, "shipmanifest", "client", "ship", "cargo", "port", "refcode",
+                    "portincruise", "cruise")
+    log, checkpoint = _stream_state(spark, "manifest_booking")
+    _streams.run_until_caught_up(_streams.file_stream(spark, _source(path, "booking_request"), "booking_request"),
+                                 _streams.manifest_booking_handler(spark, log, fl, db["shipmanifest"],
+                                                                   db["client"], db["cargo"]), checkpoint)
+    return log.read("outcomes", _streams.MANIFEST_OUTCOME_SCHEMA)

@@ -16,7 +16,7 @@ def _rows(folder: str, name: str) -> list[dict]:
 
 
 class Tables:
-    def __init__(self, folder: str):
+    def __init__(self, folder: str, arrival_order: bool = False):
         self.stops = sorted(r["numberincruise"] for r in _rows(folder, "portincruise"))
         pic = _rows(folder, "portincruise")
         self.stop_cruise = {r["numberincruise"]: r["cruiseid"] for r in pic}
@@ -37,7 +37,8 @@ class Tables:
         self.tickets = _rows(folder, "ticket")
         self.manifests = _rows(folder, "shipmanifest")
         seen, reqs = set(), []
-        for r in sorted(_rows(folder, "booking_request"), key=lambda r: r["request_seq"]):
+        calls = _rows(folder, "booking_request")
+        for r in (calls if arrival_order else sorted(calls, key=lambda r: r["request_seq"])):
             if r["request_seq"] not in seen:
                 seen.add(r["request_seq"])
                 reqs.append(r)
