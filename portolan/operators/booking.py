@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from portolan.functions.columns import HOLD_RATE, dec, price_in_range, sees_holds
 from portolan.operators.legs import StopIndex, expand_legs, span_bounds, stop_index
+from portolan.operators.segments import covered_segments, first_leg_of, segment_index
 from portolan.sources.tables import cabins, codelist
 
 Db = dict[str, DataFrame]
@@ -135,13 +136,8 @@ def price_tickets(fl: Fleet, requests: DataFrame) -> DataFrame:
 
 def quote_tickets(fl: Fleet, requests: DataFrame, ticket: DataFrame, client: DataFrame) -> DataFrame:
     """Judge every ticket request against the stored tickets alone."""
-    snapshot = ticket_capacity_snapshot(ticket, fl.stops)
     r = ticket_rate(fl, routed(requests, fl))
-    full = (expand_legs(r, fl.stops).join(snapshot, ["shipid", "cabinid", "leg"], "left")
-            .withColumn("visible", F.coalesce("paid", F.lit(0))
-                        + F.when(F.col("sees_holds"), F.coalesce("held", F.lit(0))).otherwise(0))
-            .filter(F.col("visible") >= F.col("seats"))
-            .groupBy("request_seq").agg(F.min("leg").alias("first_full_leg")))
+    full = first_full_ticket_leg(fl, r, ticket)
     stored = ticket.select(F.col("ticketid"), F.lit(True).alias("_stored")).dropDuplicates(["ticketid"])
     known = client.select("clientid", F.lit(True).alias("_client")).dropDuplicates(["clientid"])
     price = ticket_price(F.col("rate"), F.col("legs"))
@@ -154,6 +150,25 @@ def quote_tickets(fl: Fleet, requests: DataFrame, ticket: DataFrame, client: Dat
                     F.coalesce(ok, F.lit(False)).alias("would_accept"))
 
 
+def first_full_ticket_leg(fl: Fleet, rated: DataFrame, ticket: DataFrame) -> DataFrame:
+    """Smallest leg of each request where visible stored tickets reach the seats, judged on
+    the segments of the cabin rather than leg by leg.  Columns: request_seq, first_full_leg."""
+    key = ["shipid", "cabinid"]
+    spans = rated.select("request_seq", *key, "lo", "hi", "sees_holds", "seats")
+    stored = span_bounds(ticket.select(*key, "fromport", "toport", "paymentdate"), fl.stops)
+    index = segment_index([stored.select(*key, "lo", "hi"), spans.select(*key, "lo", "hi")], key)
+    counts = (covered_segments(stored, index, key).groupBy(*key, "seg")
+              .agg(F.count("paymentdate").alias("paid"),
+                   F.sum(F.when(F.col("paymentdate").isNull(), 1).otherwise(0)).alias("held")))
+    full = (covered_segments(spans, index, key).join(counts, [*key, "seg"], "left")
+            .withColumn("visible", F.coalesce("paid", F.lit(0))
+                        + F.when(F.col("sees_holds"), F.coalesce("held", F.lit(0))).otherwise(0))
+            .filter(F.col("visible") >= F.col("seats"))
+            .groupBy("request_seq", *key).agg(F.min("seg").alias("_ffs")))
+    return (first_leg_of(full, index, fl.stops, key, "_ffs", "first_full_leg")
+            .select("request_seq", "first_full_leg"))
+
+
 def overbooked_cabin_legs(fl: Fleet, snapshot: DataFrame) -> DataFrame:
     """Legs where stored paid tickets already exceed the cabin's seats."""
     return (snapshot.join(fl.cabin_rates, ["shipid", "cabinid"], "inner")
@@ -209,13 +224,24 @@ def freight_capacity_snapshot(shipmanifest: DataFrame, stops: StopIndex,
         .cast(WEIGHT).alias("held_weight")))
 
 
-def ship_load(fl: Fleet, requests: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """Per manifest request: legs, peak visible stored load, tonnage and whether full."""
+def ship_load(fl: Fleet, requests: DataFrame, shipmanifest: DataFrame) -> DataFrame:
+    """Per manifest request: legs, peak visible stored load, tonnage and whether full,
+    judged on the segments of the ship rather than leg by leg."""
     r = routed(requests, fl).join(fl.ships.select("shipid", "tonnage"), "shipid", "left")
-    loads = (expand_legs(r, fl.stops).join(snapshot, ["shipid", "leg"], "left")
-             .withColumn("_load", F.coalesce("paid_weight", F.lit(0).cast(WEIGHT))
-                         + F.when(F.col("sees_holds"), F.coalesce("held_weight", F.lit(0).cast(WEIGHT)))
-                         .otherwise(F.lit(0).cast(WEIGHT)))
+    key = ["shipid"]
+    spans = r.select("request_seq", "shipid", "lo", "hi", "sees_holds", "tonnage")
+    stored = span_bounds(shipmanifest.select("shipid", "fromport", "toport", "paymentdate",
+                                             manifest_weight(F.col("items")).alias("_w")), fl.stops)
+    index = segment_index([stored.select(*key, "lo", "hi"), spans.select(*key, "lo", "hi")], key)
+    zero = F.lit(0).cast(WEIGHT)
+    weights = (covered_segments(stored, index, key).groupBy(*key, "seg")
+               .agg(F.coalesce(F.sum(F.when(F.col("paymentdate").isNotNull(), F.col("_w"))), zero)
+                    .alias("paid_weight"),
+                    F.coalesce(F.sum(F.when(F.col("paymentdate").isNull(), F.col("_w"))), zero)
+                    .alias("held_weight")))
+    loads = (covered_segments(spans, index, key).join(weights, [*key, "seg"], "left")
+             .withColumn("_load", F.coalesce("paid_weight", zero)
+                         + F.when(F.col("sees_holds"), F.coalesce("held_weight", zero)).otherwise(zero))
              .groupBy("request_seq").agg(
                  F.max("_load").alias("_peak"),
                  F.max(F.col("_load") >= F.col("tonnage")).alias("_full")))
@@ -298,11 +324,11 @@ def _with_fees(fl: Fleet, df: DataFrame) -> DataFrame:
             .join(fl.ships.select("shipid", "freight_rate", "costcoef"), "shipid", "left"))
 
 
-def quote_manifests(fl: Fleet, requests: DataFrame, cargo: DataFrame, snapshot: DataFrame) -> DataFrame:
+def quote_manifests(fl: Fleet, requests: DataFrame, cargo: DataFrame, shipmanifest: DataFrame) -> DataFrame:
     """Judge every manifest request (with a cargo list) against the stored manifests alone:
     peak, fullness, accepted weight, skipped items and price."""
     with_list = requests.filter(F.col("cargo").isNotNull())
-    loads = ship_load(fl, with_list, snapshot)
+    loads = ship_load(fl, with_list, shipmanifest)
     sel = selected_cargo(fl, with_list, cargo, loads).select(
         "request_seq", F.col("walk.a").alias("_a"),
         F.size(F.filter(F.col("walk.flags"), lambda f: ~f)).cast("long").alias("skipped"))
@@ -316,10 +342,10 @@ def quote_manifests(fl: Fleet, requests: DataFrame, cargo: DataFrame, snapshot:
                     price.alias("price"))
 
 
-def price_manifests(fl: Fleet, requests: DataFrame, cargo: DataFrame, snapshot: DataFrame) -> DataFrame:
+def price_manifests(fl: Fleet, requests: DataFrame, cargo: DataFrame, shipmanifest: DataFrame) -> DataFrame:
     """Quote each manifest request (with a cargo list) from rate, legs, accepted weight, both
     unloading fees and the cargo-type surcharge."""
-    q = quote_manifests(fl, requests, cargo, snapshot)
+    q = quote_manifests(fl, requests, cargo, shipmanifest)
     return q.select("request_seq", "legs", "accepted_weight", "price")
 
 

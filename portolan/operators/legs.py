@@ -162,17 +162,26 @@ def expand_legs(bounded: DataFrame, index: StopIndex, same_cruise: bool = False)
     """One row per (span, leg) for spans carrying ``lo``/``hi`` from :func:`span_bounds`.
 
     Adds ``leg`` (the stop id) and ``leg_cruise``.  With ``same_cruise`` only the stops of
-    the origin cruise (``from_cruise``) count as legs.
+    the origin cruise (``from_cruise``) count as legs; they are enumerated by position in
+    that cruise, so a span that runs past its cruise costs no more than the cruise's stops.
     """
+    if same_cruise:
+        sizes = (index.stops.groupBy(F.col("cruiseid").alias("from_cruise"))
+                 .agg(F.max("position").alias("_size")))
+        by_pos = index.stops.select(F.col("cruiseid").alias("from_cruise"), F.col("position").alias("_pos"),
+                                    F.col("numberincruise").alias("leg"),
+                                    F.col("cruiseid").alias("leg_cruise"))
+        start = bounded.filter(F.col("from_position").isNotNull() & (F.col("fromport") < F.col("toport")))
+        return (start.join(sizes, "from_cruise", "inner")
+                .withColumn("_pos", F.explode(F.sequence(F.col("from_position"), F.col("_size"))))
+                .join(by_pos, ["from_cruise", "_pos"], "inner")
+                .filter(F.col("leg") < F.col("toport")).drop("_pos", "_size"))
     ords = index.stops.filter(F.col("ordinal").isNotNull()).select(
         F.col("ordinal").alias("_ord"), F.col("numberincruise").alias("leg"),
         F.col("cruiseid").alias("leg_cruise"))
     exploded = (bounded.filter(F.col("legs") > 0)
                 .withColumn("_ord", F.explode(F.sequence(F.col("lo") + 1, F.col("hi")))))
-    out = exploded.join(ords, "_ord", "inner").drop("_ord")
-    if same_cruise:
-        out = out.filter(F.col("leg_cruise") == F.col("from_cruise"))
-    return out
+    return exploded.join(ords, "_ord", "inner").drop("_ord")
 
 
 def route_legs(requests: DataFrame, portincruise: DataFrame, cruise: DataFrame) -> DataFrame:

@@ -228,7 +228,7 @@ def ship_load(spark: SparkSession, path: str) -> DataFrame:
     db, fl = _fleet(spark, path, "booking_request", "shipmanifest", "ship", "refcode",
                     "portincruise", "cruise")
     req = _booking.distinct_requests(db["booking_request"], "manifest")
-    return _booking.ship_load(fl, req, _booking.freight_capacity_snapshot(db["shipmanifest"], fl.stops))
+    return _booking.ship_load(fl, req, db["shipmanifest"])
 
 
 def select_cargo(spark: SparkSession, path: str) -> DataFrame:
@@ -236,7 +236,7 @@ def select_cargo(spark: SparkSession, path: str) -> DataFrame:
     db, fl = _fleet(spark, path, "booking_request", "shipmanifest", "ship", "cargo", "refcode",
                     "portincruise", "cruise")
     req = _booking.distinct_requests(db["booking_request"], "manifest").filter("cargo IS NOT NULL")
-    loads = _booking.ship_load(fl, req, _booking.freight_capacity_snapshot(db["shipmanifest"], fl.stops))
+    loads = _booking.ship_load(fl, req, db["shipmanifest"])
     return _booking.select_cargo(fl, req, db["cargo"], loads)
 
 
@@ -244,16 +244,14 @@ def price_manifests(spark: SparkSession, path: str) -> DataFrame:
     """Price quote of every manifest request."""
     db, fl = _fleet(spark, path, *BOOKING)
     req = _booking.distinct_requests(db["booking_request"], "manifest")
-    return _booking.price_manifests(fl, req, db["cargo"],
-                                    _booking.freight_capacity_snapshot(db["shipmanifest"], fl.stops))
+    return _booking.price_manifests(fl, req, db["cargo"], db["shipmanifest"])
 
 
 def quote_manifests(spark: SparkSession, path: str) -> DataFrame:
     """Every manifest request judged against the stored manifests alone."""
     db, fl = _fleet(spark, path, *BOOKING)
     req = _booking.distinct_requests(db["booking_request"], "manifest")
-    return _booking.quote_manifests(fl, req, db["cargo"],
-                                    _booking.freight_capacity_snapshot(db["shipmanifest"], fl.stops))
+    return _booking.quote_manifests(fl, req, db["cargo"], db["shipmanifest"])
 
 
 def manifest_price_check(spark: SparkSession, path: str) -> DataFrame:
