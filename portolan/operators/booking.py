@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from portolan.functions.columns import HOLD_RATE, dec, price_in_range, sees_holds
 from portolan.operators.legs import StopIndex, expand_legs, span_bounds, stop_index
-from portolan.operators.segments import covered_segments, first_leg_of, segment_index
+from portolan.operators.segments import covered_segments, first_leg_of, segment_index, segment_legs
+from portolan.session import cut_lineage
 from portolan.sources.tables import cabins, codelist
 
 Db = dict[str, DataFrame]
@@ -136,7 +137,7 @@ def price_tickets(fl: Fleet, requests: DataFrame) -> DataFrame:
 
 def quote_tickets(fl: Fleet, requests: DataFrame, ticket: DataFrame, client: DataFrame) -> DataFrame:
     """Judge every ticket request against the stored tickets alone."""
-    r = ticket_rate(fl, routed(requests, fl))
+    r = cut_lineage(ticket_rate(fl, routed(requests, fl)))
     full = first_full_ticket_leg(fl, r, ticket)
     stored = ticket.select(F.col("ticketid"), F.lit(True).alias("_stored")).dropDuplicates(["ticketid"])
     known = client.select("clientid", F.lit(True).alias("_client")).dropDuplicates(["clientid"])
@@ -155,7 +156,7 @@ def first_full_ticket_leg(fl: Fleet, rated: DataFrame, ticket: DataFrame) -> Dat
     the segments of the cabin rather than leg by leg.  Columns: request_seq, first_full_leg."""
     key = ["shipid", "cabinid"]
     spans = rated.select("request_seq", *key, "lo", "hi", "sees_holds", "seats")
-    stored = span_bounds(ticket.select(*key, "fromport", "toport", "paymentdate"), fl.stops)
+    stored = cut_lineage(span_bounds(ticket.select(*key, "fromport", "toport", "paymentdate"), fl.stops))
     index = segment_index([stored.select(*key, "lo", "hi"), spans.select(*key, "lo", "hi")], key)
     counts = (covered_segments(stored, index, key).groupBy(*key, "seg")
               .agg(F.count("paymentdate").alias("paid"),
@@ -169,11 +170,18 @@ def first_full_ticket_leg(fl: Fleet, rated: DataFrame, ticket: DataFrame) -> Dat
             .select("request_seq", "first_full_leg"))
 
 
-def overbooked_cabin_legs(fl: Fleet, snapshot: DataFrame) -> DataFrame:
-    """Legs where stored paid tickets already exceed the cabin's seats."""
-    return (snapshot.join(fl.cabin_rates, ["shipid", "cabinid"], "inner")
-            .filter(F.col("paid") > F.col("seats"))
-            .select("shipid", "cabinid", "leg", "paid", "seats"))
+def overbooked_cabin_legs(fl: Fleet, ticket: DataFrame) -> DataFrame:
+    """Legs where stored paid tickets already exceed the cabin's seats.  Paid counts are
+    taken per segment of the cabin; only the offending segments are expanded to legs."""
+    key = ["shipid", "cabinid"]
+    stored = cut_lineage(span_bounds(ticket.filter(F.col("paymentdate").isNotNull())
+                                     .select(*key, "fromport", "toport"), fl.stops))
+    index = cut_lineage(segment_index([stored.select(*key, "lo", "hi")], key))
+    over = (covered_segments(stored, index, key).groupBy(*key, "seg").agg(F.count(F.lit(1)).alias("paid"))
+            .join(fl.cabin_rates.select(*key, "seats"), key, "inner")
+            .filter(F.col("paid") > F.col("seats")))
+    return (segment_legs(over, index, fl.stops, key)
+            .select("shipid", "cabinid", "leg", F.col("paid").cast("long").alias("paid"), "seats"))
 
 
 def ticket_price_check(fl: Fleet, ticket: DataFrame) -> DataFrame:
@@ -186,15 +194,16 @@ def ticket_price_check(fl: Fleet, ticket: DataFrame) -> DataFrame:
 
 def displaced_holds(fl: Fleet, requests: DataFrame, ticket: DataFrame) -> DataFrame:
     """For paid requests paying within a week of departure: how many stored holds on the
-    same cabin and legs they ignore."""
-    late = (routed(requests, fl)
-            .filter(F.col("paymentdate").isNotNull() & F.col("departure").isNotNull()
-                    & (F.date_add("paymentdate", 7) > F.col("departure"))))
-    holds = expand_legs(span_bounds(ticket.filter(F.col("paymentdate").isNull())
-                                    .select("ticketid", "shipid", "cabinid", "fromport", "toport"),
-                                    fl.stops), fl.stops).select("shipid", "cabinid", "leg", "ticketid")
-    counts = (expand_legs(late, fl.stops).select("request_seq", "shipid", "cabinid", "leg")
-              .join(holds, ["shipid", "cabinid", "leg"], "inner")
+    same cabin and legs they ignore.  Holds and requests meet on the cabin's segments."""
+    key = ["shipid", "cabinid"]
+    late = cut_lineage(routed(requests, fl)
+                       .filter(F.col("paymentdate").isNotNull() & F.col("departure").isNotNull()
+                               & (F.date_add("paymentdate", 7) > F.col("departure"))))
+    holds = cut_lineage(span_bounds(ticket.filter(F.col("paymentdate").isNull())
+                                    .select("ticketid", *key, "fromport", "toport"), fl.stops))
+    index = segment_index([holds.select(*key, "lo", "hi"), late.select(*key, "lo", "hi")], key)
+    counts = (covered_segments(late.select("request_seq", *key, "lo", "hi"), index, key)
+              .join(covered_segments(holds.select("ticketid", *key, "lo", "hi"), index, key), [*key, "seg"])
               .groupBy("request_seq").agg(F.count_distinct("ticketid").alias("held")))
     return (late.join(counts, "request_seq", "left")
             .select("request_seq", "departure", "paymentdate",
@@ -227,11 +236,12 @@ def freight_capacity_snapshot(shipmanifest: DataFrame, stops: StopIndex,
 def ship_load(fl: Fleet, requests: DataFrame, shipmanifest: DataFrame) -> DataFrame:
     """Per manifest request: legs, peak visible stored load, tonnage and whether full,
     judged on the segments of the ship rather than leg by leg."""
-    r = routed(requests, fl).join(fl.ships.select("shipid", "tonnage"), "shipid", "left")
+    r = cut_lineage(routed(requests, fl).join(fl.ships.select("shipid", "tonnage"), "shipid", "left"))
     key = ["shipid"]
     spans = r.select("request_seq", "shipid", "lo", "hi", "sees_holds", "tonnage")
-    stored = span_bounds(shipmanifest.select("shipid", "fromport", "toport", "paymentdate",
-                                             manifest_weight(F.col("items")).alias("_w")), fl.stops)
+    stored = cut_lineage(span_bounds(shipmanifest.select("shipid", "fromport", "toport", "paymentdate",
+                                                         manifest_weight(F.col("items")).alias("_w")),
+                                     fl.stops))
     index = segment_index([stored.select(*key, "lo", "hi"), spans.select(*key, "lo", "hi")], key)
     zero = F.lit(0).cast(WEIGHT)
     weights = (covered_segments(stored, index, key).groupBy(*key, "seg")
@@ -328,7 +338,7 @@ def quote_manifests(fl: Fleet, requests: DataFrame, cargo: DataFrame, shipmanife
     """Judge every manifest request (with a cargo list) against the stored manifests alone:
     peak, fullness, accepted weight, skipped items and price."""
     with_list = requests.filter(F.col("cargo").isNotNull())
-    loads = ship_load(fl, with_list, shipmanifest)
+    loads = cut_lineage(ship_load(fl, with_list, shipmanifest))
     sel = selected_cargo(fl, with_list, cargo, loads).select(
         "request_seq", F.col("walk.a").alias("_a"),
         F.size(F.filter(F.col("walk.flags"), lambda f: ~f)).cast("long").alias("skipped"))
@@ -349,12 +359,19 @@ def price_manifests(fl: Fleet, requests: DataFrame, cargo: DataFrame, shipmanife
     return q.select("request_seq", "legs", "accepted_weight", "price")
 
 
-def overloaded_ship_legs(fl: Fleet, snapshot: DataFrame) -> DataFrame:
-    """Legs where stored paid freight already exceeds the ship's tonnage."""
-    return (snapshot.join(fl.ships.select("shipid", "tonnage").filter(F.col("tonnage").isNotNull()),
-                          "shipid", "inner")
-            .filter(F.col("paid_weight") > F.col("tonnage"))
-            .select("shipid", "leg", "paid_weight", "tonnage"))
+def overloaded_ship_legs(fl: Fleet, shipmanifest: DataFrame) -> DataFrame:
+    """Legs where stored paid freight already exceeds the ship's tonnage, judged per
+    segment of the ship; only the offending segments are expanded to legs."""
+    key = ["shipid"]
+    stored = cut_lineage(span_bounds(shipmanifest.filter(F.col("paymentdate").isNotNull())
+                                     .select("shipid", "fromport", "toport",
+                                             manifest_weight(F.col("items")).alias("_w")), fl.stops))
+    index = cut_lineage(segment_index([stored.select(*key, "lo", "hi")], key))
+    tonnage = fl.ships.select("shipid", "tonnage").filter(F.col("tonnage").isNotNull())
+    over = (covered_segments(stored, index, key).groupBy(*key, "seg")
+            .agg(F.sum("_w").cast(WEIGHT).alias("paid_weight"))
+            .join(tonnage, "shipid", "inner").filter(F.col("paid_weight") > F.col("tonnage")))
+    return segment_legs(over, index, fl.stops, key).select("shipid", "leg", "paid_weight", "tonnage")
 
 
 def manifest_price_check(fl: Fleet, shipmanifest: DataFrame) -> DataFrame:

@@ -45,3 +45,14 @@ def first_leg_of(segs: DataFrame, index: DataFrame, stops: StopIndex, key: list[
         F.col("ordinal").alias("_ord"), F.col("numberincruise").alias(out))
     return (segs.join(starts, [*key, seg_col], "left").join(ords, "_ord", "left")
             .drop("_ord", seg_col))
+
+
+def segment_legs(segs: DataFrame, index: DataFrame, stops: StopIndex, key: list[str]) -> DataFrame:
+    """Expand segments (rows with ``key`` and ``seg``) back to their legs; adds ``leg``."""
+    start = index.select(*key, "seg", F.col("p").alias("_p"))
+    end = index.select(*key, (F.col("seg") - 1).alias("seg"), F.col("p").alias("_q"))
+    ords = stops.stops.filter(F.col("ordinal").isNotNull()).select(
+        F.col("ordinal").alias("_ord"), F.col("numberincruise").alias("leg"))
+    return (segs.join(start, [*key, "seg"]).join(end, [*key, "seg"])
+            .withColumn("_ord", F.explode(F.sequence(F.col("_p") + 1, F.col("_q"))))
+            .join(ords, "_ord").drop("_ord", "_p", "_q"))

@@ -179,14 +179,13 @@ def freight_capacity_snapshot(spark: SparkSession, path: str, out_dir: str | Non
 def overbooked_cabin_legs(spark: SparkSession, path: str) -> DataFrame:
     """Legs where stored paid tickets exceed the cabin's seats."""
     db, fl = _fleet(spark, path, "ticket", "ship", "refcode", "portincruise")
-    return _booking.overbooked_cabin_legs(fl, _booking.ticket_capacity_snapshot(db["ticket"], fl.stops))
+    return _booking.overbooked_cabin_legs(fl, db["ticket"])
 
 
 def overloaded_ship_legs(spark: SparkSession, path: str) -> DataFrame:
     """Legs where stored paid freight exceeds the ship's tonnage."""
     db, fl = _fleet(spark, path, "shipmanifest", "ship", "refcode", "portincruise")
-    return _booking.overloaded_ship_legs(
-        fl, _booking.freight_capacity_snapshot(db["shipmanifest"], fl.stops))
+    return _booking.overloaded_ship_legs(fl, db["shipmanifest"])
 
 
 def cabin_occupancy(spark: SparkSession, path: str) -> DataFrame:
