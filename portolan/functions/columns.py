@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Price bounds of a stored booking: decimal(8,2) and strictly positive.
@@ -48,10 +48,6 @@ def key_text(*parts: str | Column) -> Column:
     return F.concat_ws("|", *[as_text(p) for p in parts])
 
 
-def is_paid(paymentdate: str | Column) -> Column:
-    return col(paymentdate).isNotNull()
-
-
 def sees_holds(req_paymentdate: str | Column, departure: str | Column) -> Column:
     """Whether a new request must respect stored holds: it is paid, and at least a week
     before departure.  An unpaid request, or one with unknown departure, sees paid
@@ -68,15 +64,8 @@ def price_in_range(price: str | Column) -> Column:
     return F.coalesce((p >= dec(MIN_PRICE)) & (p <= dec(MAX_PRICE)), F.lit(False))
 
 
-def first_of(*conditions: tuple[Column, str]) -> Column:
-    """The label of the first condition that is true, else NULL."""
-    expr = None
-    for cond, label in conditions:
-        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
-    return expr
-
-
-def union_all(frames: Iterable) -> "DataFrame":
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """Union by column name of one or more DataFrames."""
     frames = list(frames)
     out = frames[0]
     for more in frames[1:]:

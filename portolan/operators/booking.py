@@ -89,13 +89,6 @@ def routed(requests: DataFrame, fl: Fleet) -> DataFrame:
     return out.withColumn("sees_holds", sees_holds("paymentdate", "departure"))
 
 
-def own_legs(bounded: DataFrame) -> Column:
-    """Legs counting only the origin cruise's stops (both ends must be stops of it)."""
-    return F.when((F.col("fromport") < F.col("toport")) & F.col("to_position").isNotNull()
-                  & F.col("from_position").isNotNull(),
-                  F.greatest(F.col("to_position") - F.col("from_position"), F.lit(0))).otherwise(0)
-
-
 # ---------------------------------------------------------------- tickets
 
 def ticket_capacity_snapshot(ticket: DataFrame, stops: StopIndex, same_cruise: bool = False) -> DataFrame:
