@@ -411,7 +411,12 @@ def approx_cruise_clients(spark: SparkSession, path: str) -> DataFrame:
     return _approx.approx_cruise_clients(db["ticket"], db["shipmanifest"], db["portincruise"], db["cruise"])
 
 
-def _stream_state(spark: SparkSession, name: str):
+def _stream_state(spark: SparkSession, name: str, state_dir: str | None = None):
+    """Output log and checkpoint of a stream; reusing ``state_dir`` resumes a stopped stream
+    where it left off."""
+    if state_dir:
+        base = state_dir.rstrip("/")
+        return _batches.BatchLog(spark, f"{base}/output"), f"{base}/checkpoint"
     run = run_id()
     log = _batches.BatchLog(spark, snapshot_path(spark, name, run))
     return log, f"{checkpoint_dir(spark)}/streams/{name}/{run}"
@@ -421,40 +426,40 @@ def _source(path: str, table: str) -> str:
     return f"{path.rstrip('/')}/{table}*.parquet"
 
 
-def request_stream_ingest(spark: SparkSession, path: str) -> DataFrame:
+def request_stream_ingest(spark: SparkSession, path: str, state_dir: str | None = None) -> DataFrame:
     """Booking calls read as a stream: repeats dropped, late arrivals flagged, valid requests
     written per kind and malformed calls quarantined; one row per distinct call."""
-    log, checkpoint = _stream_state(spark, "request_intake")
+    log, checkpoint = _stream_state(spark, "request_intake", state_dir)
     _streams.run_until_caught_up(_streams.file_stream(spark, _source(path, "booking_request"), "booking_request"),
                                  _streams.request_intake_handler(spark, log), checkpoint)
     return _streams.request_intake_result(log)
 
 
-def validate_stream(spark: SparkSession, path: str) -> DataFrame:
+def validate_stream(spark: SparkSession, path: str, state_dir: str | None = None) -> DataFrame:
     """Ship assignments validated as they arrive; one outcome per arriving row."""
     db = read_tables(spark, path, ["cruise", "ship", "captain"])
-    log, checkpoint = _stream_state(spark, "assignment_intake")
+    log, checkpoint = _stream_state(spark, "assignment_intake", state_dir)
     _streams.run_until_caught_up(_streams.file_stream(spark, _source(path, "shipincruise"), "shipincruise"),
                                  _streams.assignment_handler(spark, log, db["cruise"], db["ship"],
                                                              db["captain"]), checkpoint)
     return log.read("outcomes", _streams.ASSIGNMENT_OUTCOME)
 
 
-def book_ticket_stream(spark: SparkSession, path: str) -> DataFrame:
+def book_ticket_stream(spark: SparkSession, path: str, state_dir: str | None = None) -> DataFrame:
     """Ticket calls admitted as they arrive, the ledger growing batch by batch."""
     db, fl = _fleet(spark, path, "ticket", "client", "ship", "refcode", "portincruise", "cruise")
-    log, checkpoint = _stream_state(spark, "ticket_booking")
+    log, checkpoint = _stream_state(spark, "ticket_booking", state_dir)
     _streams.run_until_caught_up(_streams.file_stream(spark, _source(path, "booking_request"), "booking_request"),
                                  _streams.ticket_booking_handler(spark, log, fl, db["ticket"], db["client"]),
                                  checkpoint)
     return log.read("outcomes", _streams.TICKET_OUTCOME_SCHEMA)
 
 
-def book_manifest_stream(spark: SparkSession, path: str) -> DataFrame:
+def book_manifest_stream(spark: SparkSession, path: str, state_dir: str | None = None) -> DataFrame:
     """Manifest calls admitted as they arrive, the ledger growing batch by batch."""
     db, fl = _fleet(spark, path, "shipmanifest", "client", "ship", "cargo", "port", "refcode",
                     "portincruise", "cruise")
-    log, checkpoint = _stream_state(spark, "manifest_booking")
+    log, checkpoint = _stream_state(spark, "manifest_booking", state_dir)
     _streams.run_until_caught_up(_streams.file_stream(spark, _source(path, "booking_request"), "booking_request"),
                                  _streams.manifest_booking_handler(spark, log, fl, db["shipmanifest"],
                                                                    db["client"], db["cargo"]), checkpoint)

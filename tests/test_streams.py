@@ -108,3 +108,31 @@ def test_replayed_batch_is_ignored(spark, small):
     log.write(0, {"seen": df})
     log.write(0, {"seen": df})
     assert log.read("seen", "request_seq bigint").count() == 3
+
+
+def test_restart_continues_without_loss_or_repeats(spark, small):
+    """Stop after half the files, add the rest, restart from the same checkpoint."""
+    db = read_tables(spark, small)
+    fl = booking.fleet(db)
+    parts = _split(small, "booking_request", 4)
+    folder = tempfile.mkdtemp(prefix="stream-restart-")
+    log = BatchLog(spark, tempfile.mkdtemp(prefix="stream-out-"))
+    checkpoint = tempfile.mkdtemp(prefix="stream-ck-")
+
+    def run():
+        streams.run_until_caught_up(streams.file_stream(spark, folder, "booking_request"),
+                                    streams.ticket_booking_handler(spark, log, fl, db["ticket"], db["client"]),
+                                    checkpoint)
+
+    for i in (0, 1):
+        os.link(f"{parts}/part-{i:04d}.parquet", f"{folder}/part-{i:04d}.parquet")
+    run()
+    for i in (2, 3):
+        os.link(f"{parts}/part-{i:04d}.parquet", f"{folder}/part-{i:04d}.parquet")
+    run()
+    assert len(log.committed()) == 4
+    rows = log.read("outcomes", streams.TICKET_OUTCOME_SCHEMA).collect()
+    got = {r["request_seq"]: (r["status"], r["reason"], r["legs"], r["first_full_leg"], r["price"])
+           for r in rows}
+    assert len(rows) == len(got)
+    assert got == serial.buy_tickets(serial.Tables(small, arrival_order=True))
