@@ -201,6 +201,18 @@ def audit_checks(db: Db) -> DataFrame:
     return union_all([_explode_labels(kt[t], t, rules) for t, rules in by_table.items() if t in kt])
 
 
+def audit_rows(db: Db) -> DataFrame:
+    """Not-null and check violations together: every table is scanned once and all of its
+    row rules are evaluated in the same projection."""
+    kt = keyed_tables(db)
+    rules: dict[str, list[tuple[Column, str]]] = {}
+    for t, cols in NOT_NULL.items():
+        rules.setdefault(t, []).extend((F.col(c).isNull(), f"not_null:{c}") for c in cols)
+    for table, name, pred in _checks():
+        rules.setdefault(table, []).append((~F.coalesce(pred, F.lit(True)), name))
+    return union_all([_explode_labels(kt[t], t, r) for t, r in rules.items() if t in kt])
+
+
 def _duplicates(kt: Db, specs, skip_null: bool) -> DataFrame:
     parts = []
     for table, name, cols in specs:
@@ -363,7 +375,7 @@ def audit_all(db: Db) -> DataFrame:
                         F.lit("captain_in_cruise").alias("constraint"),
                         key_text("cruiseid", "shipid").alias("row_key")))
     return union_all([
-        audit_not_null(db), audit_checks(db),
+        audit_rows(db),
         audit_foreign_keys(db).select("table", "constraint", "row_key"),
         keys, subtype, involved,
     ])
