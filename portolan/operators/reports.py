@@ -224,3 +224,16 @@ def decommission_reasons(actofdecommission: DataFrame, decommissionreason: DataF
             F.when(F.col("n") == F.col("_top"), F.col("reasonname")))), ", ").alias("reason"))
         .select(F.col("year").cast("int").alias("year"),
                 F.col("decommissioned").cast("long").alias("decommissioned"), "reason"))
+
+
+def captain_schedule_gaps(shipincruise: DataFrame, cruise: DataFrame) -> DataFrame:
+    """For each captain's cruise, the days from its arrival to the departure of the same
+    captain's next cruise (by departure, then cruise id); negative when they overlap, NULL
+    for the last one.  Columns: captainid, cruiseid, depdate, ardate, next_cruiseid, gap_days."""
+    trips = (shipincruise.select("captainid", "cruiseid").distinct()
+             .join(cruise.select("cruiseid", "depdate", "ardate"), "cruiseid", "inner"))
+    nxt = Window.partitionBy("captainid").orderBy("depdate", "cruiseid")
+    return (trips.withColumn("next_cruiseid", F.lead("cruiseid").over(nxt))
+            .withColumn("_next_dep", F.lead("depdate").over(nxt))
+            .select("captainid", "cruiseid", "depdate", "ardate", "next_cruiseid",
+                    F.datediff("_next_dep", "ardate").cast("int").alias("gap_days")))

@@ -464,3 +464,9 @@ def book_manifest_stream(spark: SparkSession, path: str, state_dir: str | None =
                                  _streams.manifest_booking_handler(spark, log, fl, db["shipmanifest"],
                                                                    db["client"], db["cargo"]), checkpoint)
     return log.read("outcomes", _streams.MANIFEST_OUTCOME_SCHEMA)
+
+
+def captain_schedule_gaps(spark: SparkSession, path: str) -> DataFrame:
+    """Rest days between each captain's consecutive cruises."""
+    db = read_tables(spark, path, ["shipincruise", "cruise"])
+    return _reports.captain_schedule_gaps(db["shipincruise"], db["cruise"])
