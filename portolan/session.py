@@ -78,7 +78,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder so a lost executor does not
-    force recomputation from the source, and the plan stops growing."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` as a Parquet table in a new folder under the shared checkpoint
+    folder and read it back, so a lost executor does not force recomputation from the
+    source and the plan stops growing.  Unlike ``checkpoint()`` of an uncached plan, the
+    plan is computed once, and later reads prune columns and push filters down."""
+    spark = df.sparkSession
+    target = f"{checkpoint_dir(spark)}/cut/{run_id()}"
+    df.write.mode("errorifexists").parquet(target)
+    return spark.read.schema(df.schema).parquet(target)
