@@ -1,7 +1,7 @@
 """Session settings and the storage locations jobs write to.
 
 Jobs never overwrite what they read: every written table is a fresh snapshot folder under the
-warehouse, and lineage is cut with ``checkpoint()`` into the cluster's shared checkpoint folder.
+warehouse, and lineage is cut by writing Parquet into the cluster's shared checkpoint folder.
 """
 
 from __future__ import annotations
