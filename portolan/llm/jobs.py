@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portolan.llm import mixing, quality_rules, records
-from portolan.llm.tables import read_table
+from portolan.llm import decontamination, line_chunks, mixing, personal_data, quality_rules, records
+from portolan.llm.tables import read_table, text_key
 from portolan.session import checkpoint_dir, run_id
 
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -38,3 +38,30 @@ def token_records(spark: SparkSession, folder: str, tokenizer: str | None = None
     path = f"{checkpoint_dir(spark)}/records/{run_id()}"
     index = records.write_records(read_table(spark, folder, "documents"), path, tokenizer or default_tokenizer())
     return index.select("doc_id", "start", "n_tokens", "ids_crc32", "file", "offset", "length")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Words and benchmark items that each document shares with the benchmark table."""
+    docs = read_table(spark, folder, "documents")
+    found = decontamination.contamination(docs, read_table(spark, folder, "benchmark"))
+    # Back to one row per document, also where rows repeat.
+    rows = docs.groupBy(text_key("doc_id", "text").alias("key"), "doc_id").count()
+    items = F.array_join("items", ",")
+    return (rows.join(found, "key").withColumn("row", F.explode(F.sequence(F.lit(1), "count")))
+            .select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                    F.sha2(items, 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated")))
+
+
+def personal_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Identifiers and revealing terms of every document: counts by kind and all places."""
+    found = personal_data.detect(read_table(spark, folder, "documents"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    base = F.filter("spans", lambda s: s["kind"] != "term")
+    return found.select("doc_id", *(count(k).alias(f"n_{k}") for k in personal_data.PATTERNS),
+                        F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def unrepeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without the multi-line chunks that stand earlier in the corpus."""
+    return line_chunks.drop_repeated(read_table(spark, folder, "documents")).select("doc_id", "removed_lines", "text")

@@ -28,3 +28,17 @@ def free_name(df: DataFrame, *wanted: str) -> list[str]:
         taken.add(name.lower())
         names.append(name)
     return names
+
+
+#: Rows of a few dozen bytes that may be sent to every executor (some 100 MB at most).
+BROADCAST_ROWS = 2_000_000
+
+
+def small(df: DataFrame, rows: int | None = None) -> DataFrame:
+    """Mark a stored table for broadcasting if it has few rows; larger ones are shuffled."""
+    return F.broadcast(df) if (df.count() if rows is None else rows) <= BROADCAST_ROWS else df
+
+
+def text_key(id_col: str, text_col: str) -> Column:
+    """Tells rows apart that repeat an id with another text."""
+    return F.struct(F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63))).alias("id"), F.xxhash64(text_col).alias("text"))
