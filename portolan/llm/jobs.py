@@ -7,7 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portolan.llm import decontamination, line_chunks, mixing, personal_data, quality_rules, records
+from portolan.llm import (
+    decontamination,
+    line_chunks,
+    mixing,
+    near_duplicates,
+    personal_data,
+    quality_model,
+    quality_rules,
+    records,
+)
 from portolan.llm.tables import read_table, text_key
 from portolan.session import checkpoint_dir, run_id
 
@@ -65,3 +74,21 @@ def personal_spans(spark: SparkSession, folder: str) -> DataFrame:
 def unrepeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without the multi-line chunks that stand earlier in the corpus."""
     return line_chunks.drop_repeated(read_table(spark, folder, "documents")).select("doc_id", "removed_lines", "text")
+
+
+def near_duplicates_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Class and number of links of every document."""
+    return near_duplicates.near_duplicate_classes(read_table(spark, folder, "documents")).select("doc_id", "class_id", "n_links")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Chance that each document is of good quality, learnt from the labelled ones.
+
+    Labels of every third document, by checksum of its id, are held out for evaluation.
+    """
+    docs = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    labelled = read_table(spark, folder, "labels").filter(~held_out).select("doc_id", "quality")
+    model = quality_model.train(docs, labelled, label_col="quality")
+    scored = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), model.score("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

@@ -30,7 +30,8 @@ def chunks(text: Column, window: int = WINDOW_LINES, average: int = CHUNK_LINES)
             recent = lambda i: F.xxhash64(*(F.get(hashes, i - back) for back in range(window)))
             ends = F.filter(F.sequence(F.lit(0), F.size(hashes) - 1),
                             lambda i: (i == F.size(hashes) - 1) | (F.pmod(recent(i), F.lit(average)) == 0))
-            return F.transform(ends, lambda end, n: F.struct(F.when(n > 0, F.get(ends, n - 1) + 1).otherwise(0).alias("start"), end.alias("end")))
+            return _let(ends, lambda e: F.transform(e, lambda end, n: F.struct(
+                F.when(n > 0, F.get(e, n - 1) + 1).otherwise(0).alias("start"), end.alias("end"))))
 
         return _let(hashes, lambda h: F.transform(borders(h), lambda b: F.slice(lines, b["start"] + 1, b["end"] - b["start"] + 1)))
 
@@ -48,8 +49,9 @@ def drop_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     Earlier means in a row with a smaller id (null first, then by text), or before in the same
     text.  Chunks of fewer than ``min_lines`` lines, or of white space alone, stay.  Rows that
-    repeat both id and text are one document and are treated alike.  A null text stays null.  Adds the column ``removed_lines``,
-    replacing one of that name; other columns and the number of rows do not change.
+    repeat both id and text are one document and are treated alike.  A null text stays null.
+    Adds the column ``removed_lines``, replacing one of that name; other columns and the number
+    of rows do not change.
     """
     docs = docs.drop("removed_lines")
     cut = docs.select(text_key(id_col, text_col).alias("key"), F.posexplode(chunks(F.col(text_col), window, average)).alias("n", "lines"))
