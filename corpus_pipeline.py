@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from portolan.llm import jobs, mixing, quality_rules, records
+from portolan.llm import decontamination, jobs, mixing, near_duplicates, quality_rules, records
+from portolan.llm.tables import read_table
 from portolan.session import checkpoint_dir, cut_lineage, run_id
 
 
@@ -13,6 +14,16 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     return quality_rules.judge(docs).filter("quality.kept").select(*docs.columns)
 
 
+def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """One document of each group of near duplicates."""
+    return near_duplicates.one_of_each(docs)
+
+
+def unleaked_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents that quote nothing from the benchmark table."""
+    return decontamination.clean_documents(docs, read_table(spark, folder, "benchmark"))
+
+
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the weighted mix of sources takes them."""
     taken = mixing.mix(docs, jobs.SOURCE_WEIGHTS, jobs.MIX_SHARE, jobs.MOST_COPIES)
@@ -26,6 +37,8 @@ def token_output(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 STAGES = [
     ("quality rules", good_documents),
+    ("near duplicates", one_of_each_group),
+    ("benchmark decontamination", unleaked_documents),
     ("mixing sources", mixed_sources),
     ("token records", token_output),
 ]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from portolan.llm import (
     decontamination,
     line_chunks,
+    main_text,
     mixing,
     near_duplicates,
     personal_data,
@@ -92,3 +93,10 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = quality_model.train(docs, labelled, label_col="quality")
     scored = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), model.score("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = read_table(spark, folder, "pages")
+    text = main_text.extract("html", main_text.train(pages))
+    return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
