@@ -17,6 +17,7 @@ from portolan.llm import (
     quality_model,
     quality_rules,
     records,
+    repeated_text,
 )
 from portolan.llm.tables import read_table, text_key
 from portolan.session import checkpoint_dir, run_id
@@ -100,3 +101,9 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     pages = read_table(spark, folder, "pages")
     text = main_text.extract("html", main_text.train(pages))
     return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def repeated_text_report(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of each document without the strings that earlier documents have."""
+    found = repeated_text.remove_repeated(read_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
