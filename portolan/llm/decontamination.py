@@ -75,7 +75,9 @@ class PhraseIndex:
         rest = ranked.filter("rank > 2").select("phrase_id", "offset", "term_id")
         wanted = cut_lineage(candidates.join(small(rest), "phrase_id").select(
             "key", "term_id", (F.col("start") + F.col("offset")).alias("position"), "phrase_id", "start"))
-        met = (self.postings.join(small(wanted), ["key", "term_id", "position"]).distinct()
+        # Few texts have candidates; only their postings are dealt out for the last join.
+        texts = cut_lineage(candidates.select("key").distinct())
+        met = (self.postings.join(small(texts), "key", "left_semi").join(wanted, ["key", "term_id", "position"]).distinct()
                .groupBy("key", "phrase_id", "start").agg(F.count("*").alias("met")))
         return (candidates.join(met, ["key", "phrase_id", "start"], "left")
                 .filter(F.coalesce("met", F.lit(0)) == F.greatest(F.col("size") - 2, F.lit(0)))

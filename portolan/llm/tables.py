@@ -30,8 +30,8 @@ def free_name(df: DataFrame, *wanted: str) -> list[str]:
     return names
 
 
-#: Rows of a few dozen bytes that may be sent to every executor (some 100 MB at most).
-BROADCAST_ROWS = 2_000_000
+#: Rows of a few dozen bytes that may be sent to every executor (some 50 MB at most).
+BROADCAST_ROWS = 300_000
 
 
 def small(df: DataFrame, rows: int | None = None) -> DataFrame:
