@@ -5,20 +5,29 @@ from __future__ import annotations
 import numpy as np
 
 
+PACKED = 1 << 21  # up to this length, two ranks and a position fit into one sortable number
+
+
 def suffix_order(text: np.ndarray, length: int) -> np.ndarray:
     """Start positions sorted by the next ``length`` bytes at least; the text wraps around."""
-    wide = np.zeros(len(text), np.uint64)
-    for k in range(8):
-        wide = (wide << np.uint64(8)) | np.roll(text, -k).astype(np.uint64)
-    known = 8
+    n = len(text)
+    packed = n <= PACKED
+    known = 5 if packed else 8
+    wide = np.zeros(n, np.uint64)
+    for k in range(known):
+        wide = (wide << np.uint64(8)) | np.roll(text, -k)
     while True:
-        order = np.argsort(wide, kind="stable")
+        if packed:  # sorting numbers is several times faster than sorting positions by them
+            both = np.sort((wide << np.uint64(21)) | np.arange(n, dtype=np.uint64))
+            order, ordered = (both & np.uint64(PACKED - 1)).astype(np.int64), both >> np.uint64(21)
+        else:
+            order = np.argsort(wide)
+            ordered = wide[order]
         if known >= length:
             return order
-        ordered = wide[order]
-        rank = np.empty(len(text), np.uint64)
+        rank = np.empty(n, np.uint64)
         rank[order] = np.cumsum(np.concatenate([[False], ordered[1:] != ordered[:-1]])).astype(np.uint64)
-        wide = (rank << np.uint64(32)) | np.roll(rank, -known)
+        wide = (rank << np.uint64(21 if packed else 32)) | np.roll(rank, -known)
         known *= 2
 
 

@@ -214,7 +214,7 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     buckets = int(total // BUCKET_BYTES) + 1
     shared = _shared_hashes(lengthy, buckets)
     candidates = lengthy.join(shared, "doc").select("doc", "text", "hashes")
-    ranges = _repeated_ranges(candidates, buckets * 2)
+    ranges = _repeated_ranges(candidates, buckets * 8)  # small enough for fast sorting
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
