@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 
 from portolan.llm.bwt import equal_substrings
 from portolan.llm.text import RangeHasher, slices, utf8
-from portolan.session import cut_lineage
 
 LENGTH = 50
 PIECE = 16
+GROUPS = 8  # parts of a bucket that are compared one after the other
 BUCKET_BYTES = 16 << 20  # text whose representatives one task compares
+KNOWN = np.int64(-(1 << 63))  # in place of a document that needs no answer
 _SEPARATOR = 0xFF  # never a byte of UTF-8
 
 
@@ -56,6 +57,14 @@ def fragments(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return hashes[best[starts]], document[starts], starts, last + LENGTH
 
 
+def _zip(data: bytes) -> bytes:
+    return len(data).to_bytes(8, "little") + pa.Codec("zstd").compress(data, asbytes=True)
+
+
+def _unzip(data: bytes) -> bytes:
+    return pa.Codec("zstd").decompress(data[8:], int.from_bytes(data[:8], "little"), asbytes=True)
+
+
 def _packed(rows: dict[str, np.ndarray], by: np.ndarray, label: str) -> Iterator[pa.RecordBatch]:
     """One row for each value of ``by`` with all entries as bytes."""
     order = np.argsort(by, kind="stable")
@@ -92,33 +101,32 @@ def _shared_hashes(docs: DataFrame, buckets: int) -> DataFrame:
                 several = ~first
                 several[:-1] |= ~first[1:]
                 docs_of = names[document]
-                # Shared within the slice: known already, bucket -1.  One entry asks for the rest.
-                known = {"hashes": found[several], "docs": docs_of[several]}
-                yield from _packed(known, np.full(several.sum(), -1), "bucket")
-                asks = {"hashes": found[first], "docs": np.where(several[first], np.int64(-1), docs_of[first])}
-                yield from _packed(asks, (found[first] >> np.uint64(20)) % np.uint64(buckets), "bucket")
+                # Shared within the slice: known already, in a bucket below 0.  One entry asks for the rest.
+                # 32 bits are enough inside a bucket; a false match only means more to compare.
+                short = found.astype(np.uint32)
+                known = {"hashes": short[several], "docs": docs_of[several]}
+                yield from _packed(known, np.full(several.sum(), -1 - abs(int(names[0])) % (1 << 40)), "bucket")
+                asks = {"hashes": short[first], "docs": np.where(several[first], KNOWN, docs_of[first])}
+                yield from _packed(asks, (found[first] >> np.uint64(32)) % np.uint64(buckets), "bucket")
 
     def answer(table: pa.Table) -> pa.Table:
-        hashes, names = _joined(table["hashes"], np.uint64), _joined(table["docs"], np.int64)
+        hashes, names = _joined(table["hashes"], np.uint32), _joined(table["docs"], np.int64)
+        schema = pa.schema([("doc", pa.int64()), ("hashes", pa.binary())])
+        if table["bucket"][0].as_py() < 0:
+            return pa.Table.from_batches(list(_packed({"hashes": hashes}, names, "doc")), schema)
         order = np.argsort(hashes)
         hashes, names = hashes[order], names[order]
         same = hashes[1:] == hashes[:-1]
         shared = np.zeros(len(hashes), dtype=bool)
         shared[1:] |= same
         shared[:-1] |= same
-        shared &= names >= 0
+        shared &= names != KNOWN
         out = list(_packed({"hashes": hashes[shared]}, names[shared], "doc"))
-        return pa.Table.from_batches(out, pa.schema([("doc", pa.int64()), ("hashes", pa.binary())]))
-
-    def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for hashes, names in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                yield from _packed({"hashes": np.frombuffer(hashes, np.uint64)}, np.frombuffer(names, np.int64), "doc")
+        return pa.Table.from_batches(out, schema)
 
-    asked = cut_lineage(docs.mapInArrow(ask, "bucket long, hashes binary, docs binary"))
-    answers = asked.filter("bucket >= 0").groupBy("bucket").applyInArrow(answer, "doc long, hashes binary")
-    here = asked.filter("bucket < 0").select("hashes", "docs").mapInArrow(local, "doc long, hashes binary")
-    return answers.union(here).groupBy("doc").agg(F.collect_list("hashes").alias("hashes"))
+    asked = docs.mapInArrow(ask, "bucket long, hashes binary, docs binary")
+    return (asked.groupBy("bucket").applyInArrow(answer, "doc long, hashes binary")
+            .groupBy("doc").agg(F.collect_list("hashes").alias("hashes")))
 
 
 def _repeated_ranges(docs: DataFrame, buckets: int) -> DataFrame:
@@ -128,11 +136,11 @@ def _repeated_ranges(docs: DataFrame, buckets: int) -> DataFrame:
             done = 0
             for part in slices(batch.column(1)):
                 names = batch.column(0).slice(done, len(part)).to_numpy()
-                wanted = [np.frombuffer(b"".join(x), np.uint64) for x in batch.column(2).slice(done, len(part)).to_pylist()]
+                wanted = [np.frombuffer(b"".join(x), np.uint32) for x in batch.column(2).slice(done, len(part)).to_pylist()]
                 done += len(part)
                 data, offsets = utf8(part)
                 found, document, start, end = fragments(data, offsets)
-                keep = np.isin(found, np.unique(np.concatenate(wanted)))
+                keep = np.isin(found.astype(np.uint32), np.unique(np.concatenate(wanted)))
                 found, document, start, end = found[keep], document[keep], start[keep], end[keep]
                 doc, at = names[document], start - offsets[document]
                 content = RangeHasher.of_bytes(data)(start, end)
@@ -145,26 +153,35 @@ def _repeated_ranges(docs: DataFrame, buckets: int) -> DataFrame:
                 ranges = np.stack([at[copy], at[copy] + end[copy] - start[copy]], axis=1)
                 for row in _packed({"ranges": ranges}, doc[copy], "key"):
                     empty = pa.array([None] * len(row), pa.binary())
-                    yield pa.record_batch([pa.array([-1] * len(row), pa.int64()), row[0], row[1], empty, empty], ["bucket", "doc", "ranges", "entries", "text"])
+                    yield pa.record_batch([pa.array([-1 - abs(int(names[0])) % (1 << 40)] * len(row), pa.int64()), row[0], row[1], empty, empty], ["bucket", "doc", "ranges", "entries", "text"])
                 # Every other one asks: the smallest document of a fragment, at each of its places.
                 asks = order[doc[order] == doc[leader]]
-                bucket = ((found[asks] >> np.uint64(20)) % np.uint64(buckets)).astype(np.int64)
+                bucket = ((found[asks] >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
                 asks = asks[np.argsort(bucket, kind="stable")]
                 bucket = np.sort(bucket)
                 for b, first, last in zip(*np.unique(bucket, return_index=True), np.append(np.flatnonzero(np.diff(bucket)) + 1, len(bucket))):
                     some = asks[first:last]
                     sizes = end[some] - start[some]
                     text = data[np.arange(sizes.sum()) + np.repeat(start[some] - (np.cumsum(sizes) - sizes), sizes)]
-                    entries = np.stack([doc[some], at[some], sizes], axis=1)
+                    entries = np.stack([doc[some], at[some], sizes, (found[some] % np.uint64(GROUPS)).astype(np.int64)], axis=1)
                     yield pa.record_batch([pa.array([int(b)]), pa.array([None], pa.int64()), pa.array([None], pa.binary()),
-                                           pa.array([entries.tobytes()], pa.binary()), pa.array([text.tobytes()], pa.binary())],
+                                           pa.array([_zip(entries.T.tobytes())], pa.binary()), pa.array([_zip(text.tobytes())], pa.binary())],
                                           ["bucket", "doc", "ranges", "entries", "text"])
 
     def compare(table: pa.Table) -> pa.Table:
         schema = pa.schema([("doc", pa.int64()), ("ranges", pa.binary())])
-        doc, at, size = _joined(table["entries"], np.int64).reshape(-1, 3).T
-        text = _joined(table["text"], np.uint8)
-        begin = np.cumsum(size) - size
+        if table["bucket"][0].as_py() < 0:
+            return table.select(["doc", "ranges"])
+        entries = np.concatenate([np.frombuffer(_unzip(x), np.int64).reshape(4, -1) for x in table["entries"].to_pylist()], axis=1)
+        text = np.frombuffer(b"".join(_unzip(x) for x in table["text"].to_pylist()), np.uint8)
+        begin = np.cumsum(entries[2]) - entries[2]
+        out = []
+        for group in np.unique(entries[3]):  # equal strings have one representative, so one group
+            some = entries[3] == group
+            out += compare_group(*entries[:3, some], begin[some], text)
+        return pa.Table.from_batches(out, schema)
+
+    def compare_group(doc: np.ndarray, at: np.ndarray, size: np.ndarray, begin: np.ndarray, text: np.ndarray) -> list[pa.RecordBatch]:
         # Equal fragments are compared once, for the smallest document that has them.
         _, first, kind = np.unique(RangeHasher.of_bytes(text)(begin, begin + size), return_index=True, return_inverse=True)
         least = np.full(len(first), np.iinfo(np.int64).max)
@@ -193,11 +210,11 @@ def _repeated_ranges(docs: DataFrame, buckets: int) -> DataFrame:
         tails = np.union1d(np.flatnonzero(edge[1:] == -1), cut - 1)
         start = at[entry[heads]] + nth[heads]
         ranges = np.stack([start, start + tails - heads + LENGTH], axis=1)
-        return pa.Table.from_batches(list(_packed({"ranges": ranges}, doc[entry[heads]], "doc")), schema)
+        return list(_packed({"ranges": ranges}, doc[entry[heads]], "doc"))
 
-    asked = cut_lineage(docs.mapInArrow(ask, "bucket long, doc long, ranges binary, entries binary, text binary"))
-    compared = asked.filter("bucket >= 0").select("bucket", "entries", "text").groupBy("bucket").applyInArrow(compare, "doc long, ranges binary")
-    return asked.filter("bucket < 0").select("doc", "ranges").union(compared).groupBy("doc").agg(F.collect_list("ranges").alias("ranges"))
+    asked = docs.mapInArrow(ask, "bucket long, doc long, ranges binary, entries binary, text binary")
+    return (asked.groupBy("bucket").applyInArrow(compare, "doc long, ranges binary")
+            .groupBy("doc").agg(F.collect_list("ranges").alias("ranges")))
 
 
 def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -214,7 +231,7 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     buckets = int(total // BUCKET_BYTES) + 1
     shared = _shared_hashes(lengthy, buckets)
     candidates = lengthy.join(shared, "doc").select("doc", "text", "hashes")
-    ranges = _repeated_ranges(candidates, buckets * 8)  # small enough for fast sorting
+    ranges = _repeated_ranges(candidates, buckets)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
