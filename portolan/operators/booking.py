@@ -139,7 +139,7 @@ def quote_tickets(fl: Fleet, requests: DataFrame, ticket: DataFrame, client: Dat
          .join(known, "clientid", "left"))
     ok = (F.col("first_full_leg").isNull() & F.col("seats").isNotNull() & F.col("_client").isNotNull()
           & F.col("from_cruise").isNotNull() & F.col("to_cruise").isNotNull()
-          & F.col("ticketid").isNotNull() & F.col("_stored").isNull() & price_in_range(price))
+          & F.col("_stored").isNull() & price_in_range(price))
     return q.select("request_seq", "legs", "first_full_leg", price.alias("price"),
                     F.coalesce(ok, F.lit(False)).alias("would_accept"))
 

@@ -135,9 +135,8 @@ def update_ships(ship: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFr
     row against the ship checks, then the subtype rule.  Rejected changes leave the stored
     row as it was.  Returns the new ship table and ``shipid, old_status, accepted, reason``."""
     cols = [c for c in changes.columns if c != "shipid"]
-    new = changes.select("shipid", *[F.col(c).alias(f"_new_{c}") for c in cols])
-    joined = ship.join(new, "shipid", "left").withColumn("_changed", F.col(f"_new_{cols[0]}").isNotNull()
-                                                         if cols else F.lit(False))
+    new = changes.select("shipid", F.lit(True).alias("_changed"), *[F.col(c).alias(f"_new_{c}") for c in cols])
+    joined = ship.join(new, "shipid", "left").withColumn("_changed", F.coalesce("_changed", F.lit(False)))
     candidate = joined
     for c in cols:
         candidate = candidate.withColumn(f"_old_{c}", F.col(c)).withColumn(
@@ -210,7 +209,7 @@ def append_assignments(stored: DataFrame, incoming: DataFrame, cruise: DataFrame
                       reason.isNull().alias("accepted"), reason.alias("reason"))
 
 
-def captain_groups(rows: DataFrame, max_rounds: int = 50) -> DataFrame:
+def captain_groups(rows: DataFrame) -> DataFrame:
     """Connected groups of captains whose rows share a (cruiseid, shipid) key: ``captainid,
     grp`` with ``grp`` the smallest captain id of the group.  Label propagation over the
     captain links, one join per round until no label changes; lineage is cut each round."""
@@ -222,7 +221,7 @@ def captain_groups(rows: DataFrame, max_rounds: int = 50) -> DataFrame:
     links = star.unionByName(star.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     labels = cut_lineage(links.select(F.col("src").alias("captainid"))
                          .distinct().withColumn("grp", F.col("captainid")))
-    for _ in range(max_rounds):
+    while True:
         proposed = (links.join(labels.withColumnRenamed("captainid", "src"), "src")
                     .groupBy(F.col("dst").alias("captainid")).agg(F.min("grp").alias("_g")))
         nxt = cut_lineage(labels.join(proposed, "captainid", "left")
@@ -232,7 +231,6 @@ def captain_groups(rows: DataFrame, max_rounds: int = 50) -> DataFrame:
         labels = nxt
         if changed == 0:
             return labels
-    raise RuntimeError("captain groups did not settle")
 
 
 def assignment_replayer():

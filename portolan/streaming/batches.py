@@ -26,7 +26,9 @@ class BatchLog:
     def _commits(self) -> DataFrame | None:
         try:
             return self.spark.read.parquet(f"{self.root}/commits")
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def committed(self, before: int | None = None) -> dict[int, str]:

@@ -19,8 +19,9 @@ from portolan.sources.requests import malformed
 from portolan.sources.schemas import STORED_SCHEMAS
 from portolan.streaming.batches import BatchLog
 
-# Arrival order as one sortable number: batch, then file within the batch, then row.
-_FILE_BITS, _ROW_BITS = 10, 40
+# Arrival order inside a batch as one sortable number: file, then row.  Batches need no number
+# of their own, as decisions of earlier ones are final.
+_ROW_BITS = 40
 
 
 def file_stream(spark: SparkSession, source: str, table: str, max_files: int = 1) -> DataFrame:
@@ -28,7 +29,8 @@ def file_stream(spark: SparkSession, source: str, table: str, max_files: int = 1
     file and row number, which give stored order."""
     return (spark.readStream.schema(STORED_SCHEMAS[table]).option("maxFilesPerTrigger", max_files)
             .parquet(source)
-            .withColumn("_file", F.col("_metadata.file_path"))
+            .withColumn("_file", F.struct(F.col("_metadata.file_modification_time").alias("time"),
+                                          F.col("_metadata.file_path").alias("path")))
             .withColumn("_row", F.col("_metadata.row_index")))
 
 
@@ -39,14 +41,12 @@ def run_until_caught_up(stream: DataFrame, handler, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def arrival_order(batch: DataFrame, batch_id: int) -> DataFrame:
-    """Add ``arrival``: a number increasing with (batch, file, row)."""
+def arrival_order(batch: DataFrame) -> DataFrame:
+    """Add ``arrival``: a number increasing with the file's time, its path and the row."""
     files = batch.select("_file").distinct().withColumn(
         "_file_rank", F.dense_rank().over(Window.orderBy("_file")) - 1)
-    base = batch_id << (_FILE_BITS + _ROW_BITS)
     return (batch.join(F.broadcast(files), "_file")
-            .withColumn("arrival", F.lit(base) + F.shiftleft(F.col("_file_rank").cast("long"), _ROW_BITS)
-                        + F.col("_row"))
+            .withColumn("arrival", F.shiftleft(F.col("_file_rank").cast("long"), _ROW_BITS) + F.col("_row"))
             .drop("_file_rank"))
 
 
@@ -75,7 +75,7 @@ def _latest_before(batch: DataFrame, prior_max: Column) -> Column:
 
 def request_intake_handler(spark: SparkSession, log: BatchLog):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = arrival_order(batch, batch_id)
+        batch = arrival_order(batch)
         seen = log.read("deliveries", DELIVERY_SCHEMA, before=batch_id)
         marks = log.read("mark", MARK_SCHEMA, before=batch_id)
         prior_max = marks.agg(F.max("max_received")).first()[0]
@@ -134,7 +134,7 @@ def assignment_handler(spark: SparkSession, log: BatchLog, cruise: DataFrame, sh
     def handle(batch: DataFrame, batch_id: int) -> None:
         earlier = log.read("outcomes", ASSIGNMENT_OUTCOME, before=batch_id)
         offset = earlier.count()
-        batch = arrival_order(batch, batch_id)
+        batch = arrival_order(batch)
         ranks = dense_ranks(batch.select("arrival"), "arrival").select(
             "arrival", (F.lit(offset) + F.col("rank")).alias("position"))
         incoming = batch.join(ranks, "arrival").select("position", "cruiseid", "shipid", "captainid")
@@ -159,7 +159,7 @@ def ticket_booking_handler(spark: SparkSession, log: BatchLog, fl: booking.Fleet
                            client: DataFrame):
     def handle(batch: DataFrame, batch_id: int) -> None:
         seen = log.read("seen", SEEN_SCHEMA, before=batch_id)
-        firsts = _first_deliveries(arrival_order(batch, batch_id), seen)
+        firsts = _first_deliveries(arrival_order(batch), seen)
         requests = firsts.filter(F.col("kind") == "ticket").select(*booking.TICKET_COLUMNS, "arrival")
         accepted_before = log.read("accepted", TICKET_SCHEMA, before=batch_id)
         used = log.read("outcomes", TICKET_OUTCOME_SCHEMA, before=batch_id).select("ticketid")
@@ -177,7 +177,7 @@ def manifest_booking_handler(spark: SparkSession, log: BatchLog, fl: booking.Fle
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         seen = log.read("seen", SEEN_SCHEMA, before=batch_id)
-        firsts = _first_deliveries(arrival_order(batch, batch_id), seen)
+        firsts = _first_deliveries(arrival_order(batch), seen)
         requests = firsts.filter(F.col("kind") == "manifest").select(*booking.MANIFEST_COLUMNS, "arrival")
         earlier = log.read("outcomes", MANIFEST_OUTCOME_SCHEMA, before=batch_id)
         accepted_before = log.read("accepted", STORED_SCHEMAS["shipmanifest"], before=batch_id)

@@ -87,9 +87,9 @@ def buy_tickets(t: Tables, same_cruise: bool = False) -> dict[int, tuple]:
         rate = Decimal("0.01") if r["paymentdate"] is None else (ctype["transpcost"] if ctype else None)
         price = rate * len(legs) if rate is not None else None
         reason, first_full = None, None
-        if r["ticketid"] in stored_ids or r["ticketid"] in used:
+        if r["ticketid"] is not None and (r["ticketid"] in stored_ids or r["ticketid"] in used):
             reason = "duplicate_id"
-        elif (r["ticketid"] is None or r["clientid"] not in t.clients
+        elif (r["clientid"] not in t.clients
               or r["fromport"] not in t.stop_cruise or r["toport"] not in t.stop_cruise
               or seats is None or rate is None or not (Decimal("0.01") <= price <= Decimal("999999.99"))):
             reason = "invalid"
