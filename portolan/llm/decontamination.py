@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from portolan.llm.tables import small, text_key
+from portolan.llm.tables import free_name, small, text_key
 from portolan.session import cut_lineage
 
 PHRASE_WORDS = 10
@@ -122,4 +122,6 @@ def clean_documents(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", t
                     **options: object) -> DataFrame:
     """The documents without any phrase of the items; columns and row counts stay as they are."""
     dirty = contamination(docs, items, id_col=id_col, text_col=text_col, **options).filter("n_hit > 0")
-    return docs.join(small(cut_lineage(dirty.select("key"))), text_key(id_col, text_col) == F.col("key"), "left_anti")
+    key, = free_name(docs, "_key")
+    dirty = cut_lineage(dirty.select(F.col("key").alias(key)))
+    return docs.join(small(dirty), text_key(id_col, text_col) == F.col(key), "left_anti")

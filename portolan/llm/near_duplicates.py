@@ -211,7 +211,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
 def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options: object) -> DataFrame:
     """Keep the document with the smallest id of every class, once."""
-    number, = free_name(docs, "_same")
-    marked = near_duplicate_classes(docs, id_col, text_col, **options)
-    kept = marked.filter(F.col(id_col).cast("long").eqNullSafe(F.col("class_id")))
-    return kept.select(*docs.columns).dropDuplicates([id_col])
+    own = {c: free_name(docs, f"_own_{c}")[0] for c in docs.columns if c.lower() in ("class_id", "n_links")}
+    marked = near_duplicate_classes(docs.withColumnsRenamed(own), id_col, text_col, **options)
+    kept = marked.filter(F.col(id_col).cast("long").eqNullSafe(F.col("class_id"))).drop("class_id", "n_links")
+    return kept.withColumnsRenamed({new: old for old, new in own.items()}).select(*docs.columns).dropDuplicates([id_col])

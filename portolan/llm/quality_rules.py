@@ -130,7 +130,7 @@ def judge(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", sourc
 
     flat = counted.filter(~failed).select(F.col(lang).alias("g_lang"), F.col(source).alias("g_source"), *(x.alias(n) for n, x in c.items()))
     by_source = flat.groupBy("g_lang", "g_source").agg(
-        F.count("*").alias("docs"), *(F.kll_sketch_agg_double(F.expr(f"double({e})")).alias(r) for r, (e, _) in RATES.items()))
+        F.count("*").alias("docs"), *(F.kll_sketch_agg_double(F.try_divide(*e.split(" / "))).alias(r) for r, (e, _) in RATES.items()))
     merged = [F.sum("docs").alias("docs"), *(F.kll_merge_agg_double(r).alias(r) for r in RATES)]
     by_lang = by_source.groupBy("g_lang").agg(*merged)
     overall = by_lang.agg(*merged)
@@ -146,7 +146,7 @@ def judge(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", sourc
     usual = []
     for rate, (expression, _) in RATES.items():
         top, bottom = expression.split(" / ")
-        usual.append((c[top] / c[bottom]).between(F.col(f"fence_{rate}.low"), F.col(f"fence_{rate}.high")))
+        usual.append(F.try_divide(c[top], c[bottom]).between(F.col(f"fence_{rate}.low"), F.col(f"fence_{rate}.high")))
     kept = ~failed & F.coalesce(reduce(Column.__and__, usual), F.lit(False))
     return joined.select(*(docs[x] for x in docs.columns), F.struct(
         *(x.alias(n) for n, x in c.items()), failed.alias("base_failed"), kept.alias("kept")).alias("quality"))
