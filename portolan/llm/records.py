@@ -33,6 +33,7 @@ from portolan.llm.text import RangeHasher, slices, utf8
 
 FILE_BYTES = 32 << 20  # text per file; a reader holds one file in memory
 KNOWN_PIECES = 3_000_000
+WINDOW_BYTES = 1 << 19  # text that is hashed at a time, also within a long document
 NULL_ID = -(1 << 63)
 _MASK_DELTA = 0xA282EAD8
 _HEAD = struct.Struct("<QI")
@@ -80,16 +81,13 @@ class PieceEncoder:
         cut[:-2] = (data[:-1] == 0x20) & _OPENS_PIECE[data[1:]]
         cut[offsets] = True
         bounds = np.flatnonzero(cut)
-        starts, ends = bounds[:-1], bounds[1:]
-        keys, first, kind = np.unique(RangeHasher.of_bytes(data)(starts, ends), return_index=True, return_inverse=True)
-        whole = data.tobytes()
-        self._learn(keys, whole, starts[first], ends[first])
-        at = np.searchsorted(self.keys, keys)
-        begins, counts = self.begins[at][kind], self.sizes[at][kind]
-        ends_out = np.cumsum(counts)
-        stream = self.pool[np.arange(ends_out[-1]) + np.repeat(begins - (ends_out - counts), counts)]
+        edges = np.searchsorted(bounds, np.append(np.arange(0, len(data), WINDOW_BYTES), len(data)))
+        windows = [self._encode(data[bounds[a]: bounds[b]], bounds[a: b + 1] - bounds[a]) for a, b in zip(edges[:-1], edges[1:]) if a < b]
+        stream = np.concatenate([ids for ids, _ in windows])
+        ends_out = np.cumsum(np.concatenate([counts for _, counts in windows]))
         borders = np.concatenate([[0], ends_out])[np.searchsorted(bounds, offsets)]
         out = [stream[a:b] for a, b in zip(borders[:-1].tolist(), borders[1:].tolist())]
+        whole = data.tobytes()
         for token in self.special:  # such a string is one token wherever it stands
             if token.encode() in whole:
                 for i, text in enumerate(texts.to_pylist()):
@@ -97,6 +95,16 @@ class PieceEncoder:
                         out[i] = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
         return out
 
+    def _encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces between the bounds, and how many each has."""
+        starts, ends = bounds[:-1], bounds[1:]
+        keys, first, kind = np.unique(RangeHasher.of_bytes(data)(starts, ends), return_index=True, return_inverse=True)
+        self._learn(keys, data.tobytes(), starts[first], ends[first])
+        at = np.searchsorted(self.keys, keys)
+        begins, counts = self.begins[at][kind], self.sizes[at][kind]
+        last = np.cumsum(counts)
+        return self.pool[np.arange(last[-1]) + np.repeat(begins - (last - counts), counts)], counts
+
     def _learn(self, keys: np.ndarray, whole: bytes, starts: np.ndarray, ends: np.ndarray) -> None:
         """Encode the pieces whose hashes are not yet known."""
         if len(self.keys) > KNOWN_PIECES:
