@@ -30,9 +30,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from portolan.llm.text import RangeHasher, slices, utf8
+from portolan.session import cut_lineage
 
 FILE_BYTES = 32 << 20  # text per file; a reader holds one file in memory
 KNOWN_PIECES = 3_000_000
+JOINED_PIECES = 1000  # new pieces in one text for the tokenizer
 WINDOW_BYTES = 1 << 19  # text that is hashed at a time, also within a long document
 NULL_ID = -(1 << 63)
 _MASK_DELTA = 0xA282EAD8
@@ -66,6 +68,10 @@ class PieceEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        # Byte-level vocabularies spell every byte as one character.
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.width = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.width[list(vocabulary.values())] = [len(t.encode()) if t in self.special else len(t) for t in vocabulary]
         self._forget()
 
     def _forget(self) -> None:
@@ -115,19 +121,43 @@ class PieceEncoder:
         new[old] = self.keys[at[old]] != keys[old]
         if not new.any():
             return
-        pieces = [whole[a:b].decode() for a, b in zip(starts[new].tolist(), ends[new].tolist())]
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        end = self.used + int(sizes.sum())
+        ids, sizes, begins = self._tokens([whole[a:b] for a, b in zip(starts[new].tolist(), ends[new].tolist())])
+        end = self.used + len(ids)
         if end > len(self.pool):
             self.pool = np.concatenate([self.pool, np.empty(max(end, len(self.pool)), np.uint32)])
-        self.pool[self.used: end] = np.fromiter(chain.from_iterable(found), np.uint32, end - self.used)
+        self.pool[self.used: end] = ids
         where = at[new]
-        self.begins = np.insert(self.begins, where, self.used + np.cumsum(sizes) - sizes)
+        self.begins = np.insert(self.begins, where, self.used + begins)
         self.sizes = np.insert(self.sizes, where, sizes)
         self.keys = np.insert(self.keys, where, keys[new])
         self.used = end
 
+    def _tokens(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of all pieces in one array; how many each piece has, and where they begin.
+
+        Pieces that open with their own space go to the tokenizer many at a time.  Every token
+        stands for a known number of bytes, which tells where the next piece begins.
+        """
+        opens = np.array([len(p) > 1 and p[0] == 0x20 and bool(_OPENS_PIECE[p[1]]) for p in pieces])
+        order = np.argsort(~opens, kind="stable")
+        pieces = [pieces[i] for i in order.tolist()]
+        joined = int(opens.sum())
+        texts = [b"".join(pieces[i: min(i + JOINED_PIECES, joined)]) for i in range(0, joined, JOINED_PIECES)] + pieces[joined:]
+        found = self._ids(texts)
+        piece_ends = np.cumsum([len(p) for p in pieces])
+        token_ends = np.cumsum(self.width[found])
+        last = np.searchsorted(token_ends, piece_ends)
+        if token_ends[-1] != piece_ends[-1] or (token_ends[last] != piece_ends).any():
+            raise ValueError("the tokenizer is not a byte-level one: its tokens do not cover the text")
+        sizes, begins = np.empty(len(pieces), np.int64), np.empty(len(pieces), np.int64)
+        begins[order] = np.append(0, last[:-1] + 1)
+        sizes[order] = np.diff(last, prepend=-1)
+        return found, sizes, begins
+
+    def _ids(self, texts: list[bytes]) -> np.ndarray:
+        encoded = self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
+        return np.fromiter(chain.from_iterable(e.ids for e in encoded), np.uint32)
+
 
 def frame(doc_id: int | None, ids: np.ndarray, width: int) -> bytes:
     payload = struct.pack("<Bq", width, NULL_ID if doc_id is None else doc_id) + ids.astype(f"<u{width}").tobytes()
@@ -200,7 +230,7 @@ def _index(spark: SparkSession, path: str) -> DataFrame:
 
     rows = _files(spark, path).mapInArrow(
         scan, "file string, offset long, length long, doc_id long, before long, n_tokens long, ids_crc32 long")
-    rows = rows.withColumn("part", F.regexp_extract("file", r"part-(\d+)", 1).cast("long"))
+    rows = cut_lineage(rows.withColumn("part", F.regexp_extract("file", r"part-(\d+)", 1).cast("long")))
     # One row per file, so the running total over files is small.
     totals = rows.groupBy("part").agg(F.sum("n_tokens").alias("tokens"))
     bases = totals.select("part", (F.sum("tokens").over(Window.orderBy("part")) - F.col("tokens")).alias("base"))
