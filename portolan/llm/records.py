@@ -21,6 +21,7 @@ import os
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -33,7 +34,7 @@ from portolan.llm.text import RangeHasher, slices, utf8
 from portolan.session import cut_lineage
 
 FILE_BYTES = 32 << 20  # text per file; a reader holds one file in memory
-KNOWN_PIECES = 3_000_000
+KNOWN_PIECES = 1_000_000  # pieces that a worker remembers
 JOINED_PIECES = 1000  # new pieces in one text for the tokenizer
 WINDOW_BYTES = 1 << 19  # text that is hashed at a time, also within a long document
 NULL_ID = -(1 << 63)
@@ -76,7 +77,7 @@ class PieceEncoder:
 
     def _forget(self) -> None:
         self.keys = np.empty(0, np.uint64)
-        self.begins, self.sizes = np.empty(0, np.int64), np.empty(0, np.int64)
+        self.begins, self.sizes = np.empty(0, np.int32), np.empty(0, np.int32)
         self.pool, self.used = np.empty(1 << 20, np.uint32), 0
 
     def __call__(self, texts: pa.Array) -> list[np.ndarray]:
@@ -159,6 +160,12 @@ class PieceEncoder:
         return np.fromiter(chain.from_iterable(e.ids for e in encoded), np.uint32)
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(path: str) -> PieceEncoder:
+    """The encoder of this worker process; later tasks profit from the pieces it knows."""
+    return PieceEncoder(path)
+
+
 def frame(doc_id: int | None, ids: np.ndarray, width: int) -> bytes:
     payload = struct.pack("<Bq", width, NULL_ID if doc_id is None else doc_id) + ids.astype(f"<u{width}").tobytes()
     length = struct.pack("<Q", len(payload))
@@ -196,7 +203,7 @@ def write_records(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0,
                .sortWithinPartitions("doc_id", F.xxhash64("text"), "text"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(tokenizer)
+        encoder = shared_encoder(tokenizer)
         width = 2 if max(encoder.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
         for batch in batches:
             done = 0
