@@ -34,7 +34,7 @@ from portolan.llm.text import RangeHasher, slices, utf8
 from portolan.session import cut_lineage
 
 FILE_BYTES = 32 << 20  # text per file; a reader holds one file in memory
-KNOWN_PIECES = 1_000_000  # pieces that a worker remembers
+KNOWN_PIECES = 3_000_000  # pieces that a worker remembers
 JOINED_PIECES = 1000  # new pieces in one text for the tokenizer
 WINDOW_BYTES = 1 << 19  # text that is hashed at a time, also within a long document
 NULL_ID = -(1 << 63)
@@ -228,7 +228,7 @@ def _index(spark: SparkSession, path: str) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(batch.column(0).to_pylist(), batch.column(1)):
-                found = [(at, size, doc, len(ids), zlib.crc32(ids.tobytes()))
+                found = [(at, size, doc, len(ids), zlib.crc32(ids))
                          for at, size, doc, ids in frames(content.as_buffer().to_pybytes())]
                 at, size, doc, n, crc = (pa.array(x, pa.int64()) for x in zip(*found))
                 before = np.cumsum(n.to_numpy()) - n.to_numpy()
