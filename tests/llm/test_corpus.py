@@ -156,6 +156,20 @@ def test_token_records(docs, texts, tmp_path):
         list(records.frames(data[:-3] + b"\0" + data[-2:]))
 
 
+def test_tokens_across_windows(monkeypatch):
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(records, "WINDOW_BYTES", 40)
+    monkeypatch.setattr(records, "JOINED_PIECES", 3)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    # Made-up texts with odd white space, long words and a special token.
+    rows = ["", None, " ", "  a  b", "\n\n c", "é ü   x", "a<|endoftext|> b", "日本 語 \u3000 z", "it's \t tab 12 34", "x" * 90, "one two three " * 20]
+    tokenizer, encode = Tokenizer.from_file(path), records.PieceEncoder(path)
+    for _ in range(2):  # the second time from memory
+        assert [list(ids) for ids in encode(pa.array(rows))] == [tokenizer.encode(r or "", add_special_tokens=False).ids for r in rows]
+
+
 def test_quality_model_on_unseen_texts():
     pick = random.Random(1)
     good = [" ".join(pick.choice(["river", "house", "green", "walks", "under"]) for _ in range(40)) for _ in range(60)]
