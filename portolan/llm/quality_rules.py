@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from portolan.llm.tables import free_name
+from portolan.llm.tables import free_name, small
 from portolan.llm.text import IS_SPACE, RangeHasher, mix, owners, per_document, runs, slices, utf8
+from portolan.session import cut_lineage
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_marks", "n_echoes"]
 MIN_WORDS = 20
@@ -122,9 +123,10 @@ def judge(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", sourc
     """
     docs = docs.drop("quality")
     lang, source, counts = free_name(docs, "_lang", "_source", "_counts")
-    counted = (docs.withColumn(counts, text_counts(F.col(text_col)))
-               .withColumns({lang: F.coalesce(F.concat(F.lit("="), F.col(lang_col)), F.lit("")),
-                             source: F.coalesce(F.concat(F.lit("="), F.col(source_col)), F.lit(""))}))
+    # Written once: the sketches and the verdict read the same counts.
+    docs = cut_lineage(docs.withColumn(counts, text_counts(F.col(text_col))))
+    counted = docs.withColumns({lang: F.coalesce(F.concat(F.lit("="), F.col(lang_col)), F.lit("")),
+                                source: F.coalesce(F.concat(F.lit("="), F.col(source_col)), F.lit(""))})
     c = {name: F.col(f"{counts}.{name}") for name in COUNTS}
     failed = (c["n_words"] < MIN_WORDS) | (c["n_repeat_words"] * 100 > c["n_words"] * MAX_REPEAT_PERCENT)
 
@@ -142,11 +144,11 @@ def judge(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", sourc
         F.when(enough("source"), F.col(f"{r}_source")).when(enough("lang"), F.col(f"{r}_lang"))
         .otherwise(F.col(f"{r}_all")).alias(f"fence_{r}") for r in RATES))
 
-    joined = counted.join(fences, (F.col(lang) == F.col("g_lang")) & (F.col(source) == F.col("g_source")), "left")
+    joined = counted.join(small(cut_lineage(fences)), (F.col(lang) == F.col("g_lang")) & (F.col(source) == F.col("g_source")), "left")
     usual = []
     for rate, (expression, _) in RATES.items():
         top, bottom = expression.split(" / ")
         usual.append(F.try_divide(c[top], c[bottom]).between(F.col(f"fence_{rate}.low"), F.col(f"fence_{rate}.high")))
     kept = ~failed & F.coalesce(reduce(Column.__and__, usual), F.lit(False))
-    return joined.select(*(docs[x] for x in docs.columns), F.struct(
+    return joined.select(*(docs[x] for x in docs.columns if x != counts), F.struct(
         *(x.alias(n) for n, x in c.items()), failed.alias("base_failed"), kept.alias("kept")).alias("quality"))
