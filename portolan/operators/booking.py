@@ -52,17 +52,21 @@ class Fleet:
     departures: DataFrame   # cruiseid, depdate
 
 
+def cabin_rates(ship: DataFrame, refcode: DataFrame) -> DataFrame:
+    """Seats and rate of every cabin of known type that its ship lists once."""
+    listed = (cabins(ship).groupBy("shipid", "cabinid")
+              .agg(F.count(F.lit(1)).alias("_n"), F.first("typeid").alias("typeid")))
+    types = codelist(refcode, "cabintype").select("typeid", "seats", F.col("transpcost").alias("cabin_rate"))
+    return (listed.filter(F.col("_n") == 1).join(types, "typeid", "inner")
+            .select("shipid", "cabinid", "seats", "cabin_rate"))
+
+
 def fleet(db: Db) -> Fleet:
     """Build the lookups from the stored tables present in ``db``."""
     stops = stop_index(db["portincruise"])
-    cabin_rates = ships = stop_fees = departures = None
+    rates = ships = stop_fees = departures = None
     if "ship" in db and "refcode" in db:
-        listed = (cabins(db["ship"]).groupBy("shipid", "cabinid")
-                  .agg(F.count(F.lit(1)).alias("_n"), F.first("typeid").alias("typeid")))
-        types = codelist(db["refcode"], "cabintype").select("typeid", "seats",
-                                                            F.col("transpcost").alias("cabin_rate"))
-        cabin_rates = (listed.filter(F.col("_n") == 1).join(types, "typeid", "inner")
-                       .select("shipid", "cabinid", "seats", "cabin_rate"))
+        rates = cabin_rates(db["ship"], db["refcode"])
         cargo_types = codelist(db["refcode"], "cargotype").select(
             F.col("typeid").alias("ship_typeid"), "costcoef")
         ships = (db["ship"].select("shipid", "tonnage", F.col("transpcost").alias("freight_rate"),
@@ -74,7 +78,7 @@ def fleet(db: Db) -> Fleet:
                      .select("numberincruise", "fee"))
     if "cruise" in db:
         departures = db["cruise"].select("cruiseid", "depdate")
-    return Fleet(stops, cabin_rates, ships, stop_fees, departures)
+    return Fleet(stops, rates, ships, stop_fees, departures)
 
 
 def routed(requests: DataFrame, fl: Fleet) -> DataFrame:

@@ -237,3 +237,30 @@ def captain_schedule_gaps(shipincruise: DataFrame, cruise: DataFrame) -> DataFra
             .withColumn("_next_dep", F.lead("depdate").over(nxt))
             .select("captainid", "cruiseid", "depdate", "ardate", "next_cruiseid",
                     F.datediff("_next_dep", "ardate").cast("int").alias("gap_days")))
+
+
+def client_lifetime_value(client: DataFrame, ticket: DataFrame, shipmanifest: DataFrame, portincruise: DataFrame,
+                          cruise: DataFrame, as_of: AsOf = None) -> DataFrame:
+    """Paid bookings and revenue per client and rolling year, with the total so far.
+
+    Years end on ``as_of`` and on the same day of each earlier year; a payment on that day
+    belongs to the year it ends.  Later payments, unpaid bookings and unknown clients do not
+    count.  ``first_voyage`` and ``last_voyage`` are the earliest and latest known departures
+    over all of a client's counted bookings."""
+    end = _as_of(as_of)
+    paid = (ticket.select("clientid", "fromport", "paymentdate", F.col("ticketcost").alias("cost"))
+            .unionByName(shipmanifest.select("clientid", "fromport", "paymentdate", F.col("totalcost").alias("cost")))
+            .filter(F.col("paymentdate") <= end)
+            .join(client.select("clientid"), "clientid", "left_semi"))
+    departures = (portincruise.join(cruise, "cruiseid")
+                  .select(F.col("numberincruise").alias("fromport"), "depdate"))
+    back = F.year(end) - F.year("paymentdate")
+    same_year = F.add_months(end, back * -12)
+    year_end = F.when(F.col("paymentdate") <= same_year, same_year).otherwise(F.add_months(end, (back - 1) * -12))
+    years = (paid.join(departures, "fromport", "left").groupBy("clientid", year_end.alias("year_end"))
+             .agg(F.count(F.lit(1)).alias("bookings"), F.sum("cost").cast("decimal(18,2)").alias("revenue"),
+                  F.min("depdate").alias("first"), F.max("depdate").alias("last")))
+    whole = Window.partitionBy("clientid")
+    return years.select("clientid", "year_end", "bookings", "revenue",
+                        F.sum("revenue").over(whole.orderBy("year_end")).cast("decimal(18,2)").alias("revenue_to_date"),
+                        F.min("first").over(whole).alias("first_voyage"), F.max("last").over(whole).alias("last_voyage"))

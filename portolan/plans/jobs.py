@@ -4,11 +4,13 @@ its result as a DataFrame.  They read only the tables they need, with declared s
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from portolan.operators import admission as _admission
 from portolan.operators import approx as _approx
 from portolan.operators import audit as _audit
 from portolan.operators import booking as _booking
+from portolan.operators import capacity as _capacity
 from portolan.operators import ledger as _ledger
 from portolan.operators import legs as _legs
 from portolan.operators import maintenance as _maintenance
@@ -470,3 +472,31 @@ def captain_schedule_gaps(spark: SparkSession, path: str) -> DataFrame:
     """Rest days between each captain's consecutive cruises."""
     db = read_tables(spark, path, ["shipincruise", "cruise"])
     return _reports.captain_schedule_gaps(db["shipincruise"], db["cruise"])
+
+
+def ship_utilisation(spark: SparkSession, path: str) -> DataFrame:
+    """Share of seats and tonnage sold on each leg that a ship sails."""
+    db = read_tables(spark, path, ["shipincruise", "portincruise", "ship", "refcode", "ticket", "shipmanifest"])
+    return _capacity.ship_utilisation(_booking.cabin_rates(db["ship"], db["refcode"]), db["ship"], db["shipincruise"],
+                                      db["portincruise"], db["ticket"], db["shipmanifest"])
+
+
+def client_lifetime_value(spark: SparkSession, path: str, as_of: str = PERIOD_CLOSE) -> DataFrame:
+    """Paid revenue per client over rolling years and to date."""
+    db = read_tables(spark, path, ["client", "ticket", "shipmanifest", "portincruise", "cruise"])
+    return _reports.client_lifetime_value(db["client"], db["ticket"], db["shipmanifest"], db["portincruise"],
+                                          db["cruise"], as_of=as_of)
+
+
+def release_expired_holds(spark: SparkSession, path: str, as_of: str = PERIOD_CLOSE, out_dir: str | None = None) -> DataFrame:
+    """Write tickets and manifests without expired holds, and the released holds; returns these."""
+    db = read_tables(spark, path, ["ticket", "shipmanifest", "portincruise", "cruise"])
+    run = run_id()
+    target = lambda name: f"{out_dir.rstrip('/')}/{name}" if out_dir else snapshot_path(spark, name, run)
+    released = []
+    for name, key in (("ticket", "ticketid"), ("shipmanifest", "manifestid")):
+        judged = _capacity.with_expiry(db[name], db["portincruise"], db["cruise"], as_of)
+        write_snapshot(judged.filter("not expired").select(*db[name].columns), target(name))
+        released.append(judged.filter("expired").select(F.lit(name).alias("table"), F.col(key).alias("bookingid"),
+                                                        "shipid", "departure"))
+    return spark.read.parquet(write_snapshot(released[0].unionByName(released[1]), target("released_holds")))
