@@ -33,6 +33,6 @@ SELECT request_seq, legs, first_full_leg, price,
                 AND clientid IN (SELECT clientid FROM client)
                 AND fromport IN (SELECT numberincruise FROM portincruise)
                 AND toport IN (SELECT numberincruise FROM portincruise)
-                AND ticketid NOT IN (SELECT ticketid FROM ticket)
+                AND coalesce(ticketid NOT IN (SELECT ticketid FROM ticket), TRUE)
                 AND price >= 0.01 AND price <= 999999.99, FALSE) AS would_accept
 FROM q
