@@ -1,9 +1,10 @@
-"""Deduplication of multi-line passages by content-defined chunks of lines.
+"""Deduplication of multi-line passages.
 
-A rolling hash over the hashes of the last lines decides where a chunk ends, so that the same
-passage is cut alike wherever it stands, and lines added before it do not shift its borders.
-Chunks that repeat anywhere in the corpus stay only where they stand first.  Hashes only choose
-what to compare; chunks count as equal if their bytes are.
+A passage of several lines repeats exactly if every run of ``min_lines`` neighbouring lines in it
+does.  So a window of that many lines slides over every text, line by line, and a line goes if any
+window over it stands earlier in the corpus: repeated passages go as a whole, wherever they begin
+and whatever surrounds them.  Hashes only choose what to compare; windows count as equal if their
+bytes are.
 """
 
 from __future__ import annotations
@@ -14,63 +15,62 @@ from pyspark.sql import functions as F
 from portolan.llm.tables import free_name, small, text_key
 from portolan.session import cut_lineage
 
-WINDOW_LINES = 2  # lines that decide about a border
-CHUNK_LINES = 4  # lines of a chunk on average
-MIN_LINES = 2  # shorter chunks are left alone
+MIN_LINES = 2  # shorter passages are left alone
 
 
-def chunks(text: Column, window: int = WINDOW_LINES, average: int = CHUNK_LINES) -> Column:
-    """The text as an array of chunks, each an array of lines; null is one empty line."""
-    lines = F.split(F.coalesce(text, F.lit("")), "\n", -1)
+def _lines(text: Column) -> Column:
+    return F.split(F.coalesce(text, F.lit("")), "\n", -1)
 
-    def cut(lines: Column) -> Column:
-        hashes = F.transform(lines, lambda line: F.xxhash64(line))
 
-        def borders(hashes: Column) -> Column:
-            recent = lambda i: F.xxhash64(*(F.get(hashes, i - back) for back in range(window)))
-            ends = F.filter(F.sequence(F.lit(0), F.size(hashes) - 1),
-                            lambda i: (i == F.size(hashes) - 1) | (F.pmod(recent(i), F.lit(average)) == 0))
-            return _let(ends, lambda e: F.transform(e, lambda end, n: F.struct(
-                F.when(n > 0, F.get(e, n - 1) + 1).otherwise(0).alias("start"), end.alias("end"))))
+def _let(value: Column, body) -> Column:
+    """``body(value)`` with the value computed once a row."""
+    return F.get(F.transform(F.array(value), body), 0)
 
-        return _let(hashes, lambda h: F.transform(borders(h), lambda b: F.slice(lines, b["start"] + 1, b["end"] - b["start"] + 1)))
 
-    return _let(lines, cut)
+def windows(text: Column, size: int = MIN_LINES) -> Column:
+    """All runs of ``size`` neighbouring lines, by first line; none for shorter and null texts."""
+    starts = lambda lines: F.when(F.size(lines) >= size, F.sequence(F.lit(0), F.size(lines) - size)).otherwise(F.array().cast("array<int>"))
+    joined = lambda lines, i: F.concat_ws("\n", *(F.get(lines, i + k) for k in range(size)))
+    return _let(_lines(text), lambda lines: F.transform(starts(lines), lambda i: joined(lines, i)))
 
 
-def _let(value: Column, body) -> Column:
-    """``body(value)`` with the value computed once a row."""
-    return F.get(F.transform(F.array(value), body), 0)
+def _left(lines: Column, drop: Column, size: int) -> Column:
+    """Numbers of the lines outside the windows that begin at ``drop``, an ascending array.
+
+    White space alone between two of these windows goes with them.
+    """
+    def covered(start: Column, k: Column) -> Column:
+        following = F.get(drop, k + 1)
+        between = F.slice(lines, start + size + 1, F.greatest(following - start - size, F.lit(0)))
+        blank = following.isNotNull() & ~F.exists(between, lambda line: line.rlike(r"\S"))
+        return F.sequence(start, F.when(blank, F.greatest(following - 1, start)).otherwise(start + size - 1))
+
+    return F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.flatten(F.transform(drop, covered)))
 
 
-def drop_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW_LINES,
-                  average: int = CHUNK_LINES, min_lines: int = MIN_LINES) -> DataFrame:
-    """Remove from every text the chunks that stand earlier in the corpus.
+def drop_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_lines: int = MIN_LINES) -> DataFrame:
+    """Remove from every text the passages of ``min_lines`` or more lines that stand earlier in the corpus.
 
     Earlier means in a row with a smaller id (null first, then by text), or before in the same
-    text.  Chunks of fewer than ``min_lines`` lines, or of white space alone, stay.  Rows that
-    repeat both id and text are one document and are treated alike.  A null text stays null.
-    Adds the column ``removed_lines``, replacing one of that name; other columns and the number
-    of rows do not change.
+    text without overlap.  Passages of white space alone stay.  Rows that repeat both id and text
+    are one document and are treated alike.  A null text stays null.  Adds the column
+    ``removed_lines``, replacing one of that name; other columns and the number of rows do not change.
     """
     docs = docs.drop("removed_lines")
-    cut = docs.select(text_key(id_col, text_col).alias("key"), F.posexplode(chunks(F.col(text_col), window, average)).alias("n", "lines"))
-    long = cut.filter(F.size("lines") >= min_lines).select("key", "n", F.array_join("lines", "\n").alias("chunk")).filter(F.col("chunk").rlike(r"\S"))
-    place = F.struct("key", "n")
-    often = cut_lineage(long.groupBy(F.xxhash64("chunk").alias("hash")).agg(F.min(place).alias("first"), F.max(place).alias("last"))
-                        .filter(F.col("first") != F.col("last")).select("hash"))
-    repeated = cut_lineage(long.join(small(often), F.xxhash64("chunk") == F.col("hash"), "left_semi"))
-    first = repeated.groupBy("chunk").agg(F.min(place).alias("first"))
-    later = (repeated.join(first, "chunk").filter(place != F.col("first")).distinct()
-             .groupBy("key").agg(F.collect_set("n").alias("drop")))
-    key, drop, kept, parts = free_name(docs, "_key", "_drop", "_kept", "_parts")
+    every = (docs.select(text_key(id_col, text_col).alias("key"), F.posexplode(windows(F.col(text_col), min_lines)).alias("n", "passage"))
+             .filter(F.col("passage").rlike(r"\S")))
+    often = cut_lineage(every.groupBy(F.xxhash64("passage").alias("hash")).count().filter("count > 1").select("hash"))
+    repeated = cut_lineage(every.join(small(often), F.xxhash64("passage") == F.col("hash"), "left_semi"))
+    # Written, so that the join can split a very common passage over several tasks.
+    first = cut_lineage(repeated.groupBy("passage").agg(F.min(F.struct("key", "n")).alias("first")))
+    apart = (F.col("key") != F.col("first.key")) | (F.col("n") >= F.col("first.n") + min_lines)
+    later = repeated.join(first, "passage").filter(apart).groupBy("key").agg(F.array_sort(F.collect_set("n")).alias("drop"))
+    key, drop, lines, left = free_name(docs, "_key", "_drop", "_lines", "_left")
     later = later.select(F.col("key").alias(key), F.col("drop").alias(drop))
     joined = docs.join(later, text_key(id_col, text_col) == F.col(key), "left")
-    stays = lambda c, i: ~F.array_contains(drop, i)
-    split = joined.withColumn(parts, F.when(F.col(drop).isNotNull(), chunks(F.col(text_col), window, average)))
-    left = F.filter(parts, stays)
-    whole = F.col(drop).isNull()
-    lines = lambda c: F.aggregate(c, F.lit(0), lambda a, x: a + F.size(x))
-    return split.select(*(docs[c] if c != text_col else F.when(whole, F.col(text_col)).otherwise(
-        F.array_join(F.flatten(left), "\n")).alias(c) for c in docs.columns),
-        F.when(whole, F.lit(0)).otherwise(lines(F.col(parts)) - lines(left)).cast("long").alias("removed_lines"))
+    some = F.col(drop).isNotNull()
+    split = (joined.withColumn(lines, F.when(some, _lines(F.col(text_col))))
+             .withColumn(left, F.when(some, _left(F.col(lines), F.col(drop), min_lines))))
+    text = F.array_join(F.transform(left, lambda i: F.get(F.col(lines), i)), "\n")
+    return split.select(*(docs[c] if c != text_col else F.when(some, text).otherwise(F.col(text_col)).alias(c) for c in docs.columns),
+                        F.when(some, F.size(lines) - F.size(left)).otherwise(0).cast("long").alias("removed_lines"))

@@ -76,7 +76,7 @@ def test_repeated_text(docs, texts, empty):
 def test_line_chunks(docs, texts, empty):
     rows = {r.doc_id: r for r in line_chunks.drop_repeated(docs).collect()}
     assert rows[1].text == texts[1][1] and rows[5].text is None  # one line is no multi-line chunk
-    assert rows[13].removed_lines > 0 and rows[13].text.startswith("first\n")
+    assert rows[13].removed_lines == 40 and rows[13].text == "first"  # the whole passage goes
     assert rows[12].text == texts[12][1] and rows[13].class_id == "c"
     assert line_chunks.drop_repeated(empty).count() == 0
 
