@@ -68,9 +68,10 @@ class PhraseIndex:
         ranked = cut_lineage(self.by_rarity())
         seeds = ranked.filter("rank <= 2").select("phrase_id", "offset", "term_id", "size")
         shifted = (self.postings.join(small(seeds), "term_id")
-                   .select("key", "phrase_id", (F.col("position") - F.col("offset")).alias("start"), "size"))
-        both = (shifted.groupBy("key", "phrase_id", "start", "size").agg(F.count("*").alias("met"))
-                .filter(F.col("met") == F.least("size", F.lit(2))))
+                   .select("key", "phrase_id", (F.col("position") - F.col("offset")).alias("start"), "size", "offset"))
+        # Repeated rows have each posting several times, so different offsets count, not postings.
+        both = (shifted.groupBy("key", "phrase_id", "start", "size").agg(F.min("offset").alias("one"), F.max("offset").alias("other"))
+                .filter("size = 1 or one < other"))
         candidates = cut_lineage(both.select("key", "phrase_id", "start", "size"))
         rest = ranked.filter("rank > 2").select("phrase_id", "offset", "term_id")
         wanted = cut_lineage(candidates.join(small(rest), "phrase_id").select(
