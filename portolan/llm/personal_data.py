@@ -54,11 +54,11 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def find(kind: str, text: Column) -> Column:
-    """All identifiers of a kind: an array of (start, end, kind, value), in code points."""
-    pattern = F.lit(PATTERNS[kind])
+def find(kind: str, text: Column, pattern: Column | None = None) -> Column:
+    """All places of a kind, by its own pattern or the given one: an array of (start, end, kind, value), in code points."""
+    pattern = F.lit(PATTERNS[kind]) if pattern is None else pattern
     matches = F.regexp_extract_all(text, pattern, F.lit(0))
-    gaps = F.split(text, PATTERNS[kind], -1)
+    gaps = F.split(text, pattern, -1)
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,kind:string,value:string>>").alias("spans"))
 
     def step(state: Column, pair: Column) -> Column:
@@ -91,6 +91,11 @@ def in_order(spans: Column) -> Column:
     return F.transform(F.array_sort(keyed), lambda k: k["span"])
 
 
+def _words(text_col: str) -> Column:
+    """The distinct words of a text."""
+    return F.array_distinct(F.split(F.coalesce(F.col(text_col), F.lit("")), r"[\x20\x09-\x0D]+"))
+
+
 def revealing_terms(found: DataFrame, docs: DataFrame, text_col: str, min_contexts: int = MIN_CONTEXTS,
                     min_bits: float = MIN_BITS, min_chance: float = MIN_CHANCE) -> DataFrame:
     """Pairs of an identifier and a word that discloses it: value, term, bits.
@@ -110,7 +115,7 @@ def revealing_terms(found: DataFrame, docs: DataFrame, text_col: str, min_contex
     candidates = cut_lineage(together.select("term").distinct())
     if candidates.isEmpty():
         return together.select("value", "term", F.lit(0.0).alias("bits")).limit(0)
-    everywhere = (docs.select(F.explode(F.array_distinct(F.split(F.coalesce(F.col(text_col), F.lit("")), r"[\x20\x09-\x0D]+"))).alias("term"))
+    everywhere = (docs.select(F.explode(_words(text_col)).alias("term"))
                   .join(small(candidates), "term").groupBy("term").agg(F.count("*").alias("texts")))
     texts = docs.count()
     with_value = around.groupBy("value").agg(F.count("*").alias("contexts"))
@@ -123,6 +128,8 @@ def revealing_terms(found: DataFrame, docs: DataFrame, text_col: str, min_contex
 def detect(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Add ``spans``: identifiers, and revealing terms with the kind ``term``, in order.
 
+    Terms are marked in all documents, also in those without the identifier.
+
     Null and empty texts have none.  Repeated rows get the same spans; other columns stay, but
     for one called ``spans``, which is replaced.
     """
@@ -130,22 +137,17 @@ def detect(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
     some = cut_lineage(marked.filter(F.size("spans") > 0).select(
         text_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"), "spans").distinct())
     telling = cut_lineage(revealing_terms(some, docs, text_col))
-    named = (some.select("key", "text", F.explode(F.array_distinct(F.transform("spans", lambda s: s["value"]))).alias("value"))
-             .join(small(telling), "value").select("key", "text", "term").distinct())
-    # The places of a term: its words by position, each after the gaps and words before it.
-    quoted = F.concat(F.lit(r"(?<![^\x20\x09-\x0D])\Q"), F.col("term"), F.lit(r"\E(?![^\x20\x09-\x0D])"))
-    placed = (named.withColumn("gaps", F.split("text", quoted, -1))
-              .select("key", "term", F.posexplode(F.transform(F.slice("gaps", F.lit(1), F.size("gaps") - 1), F.length)).alias("n", "gap"),
-                      F.transform("gaps", F.length).alias("lengths"))
-              .withColumn("start", F.aggregate(F.slice("lengths", F.lit(1), F.col("n") + 1), F.lit(0), lambda a, b: a + b) + F.col("n") * F.length("term")))
-    spans = placed.groupBy("key").agg(F.collect_list(F.struct(
-        F.col("start").cast("int").alias("start"), (F.col("start") + F.length("term")).cast("int").alias("end"),
-        F.lit("term").alias("kind"), F.col("term").alias("value"))).alias("more"))
     key, more = free_name(marked, "key", "more")
-    spans = cut_lineage(spans.select(F.col("key").alias(key), F.col("more").alias(more)))
+    # A term gives the identifier away wherever it stands, above all where the identifier does not.
+    terms = cut_lineage(telling.select("term").distinct())
+    holding = cut_lineage(docs.select(text_key(id_col, text_col).alias(key), F.explode(_words(text_col)).alias("term")).join(small(terms), "term")
+                          .groupBy(key).agg(F.collect_set("term").alias(more)))
+    quoted = F.transform(F.col(more), lambda t: F.concat(F.lit(r"\Q"), F.replace(t, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E")))
+    pattern = F.concat(F.lit(r"(?<![^\x20\x09-\x0D])(?:"), F.array_join(quoted, "|"), F.lit(r")(?![^\x20\x09-\x0D])"))
     none = F.array().cast("array<struct<start:int,end:int,kind:string,value:string>>")
-    return (marked.join(small(spans), text_key(id_col, text_col) == F.col(key), "left")
-            .withColumn("spans", in_order(F.concat("spans", F.coalesce(F.col(more), none)))).drop(key, more))
+    places = F.when(F.col(more).isNotNull(), find("term", F.col(text_col), pattern)).otherwise(none)
+    return (marked.join(small(holding), text_key(id_col, text_col) == F.col(key), "left")
+            .withColumn("spans", in_order(F.concat("spans", places))).drop(key, more))
 
 
 def sanitise(detected: DataFrame, text_col: str = "text") -> DataFrame:
