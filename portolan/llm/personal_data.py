@@ -2,8 +2,9 @@
 
 Identifiers are found by pattern.  Information-theoretic sanitisation then looks for words that
 reveal them: if a word stands next to the same identifier in several different contexts and
-hardly anywhere else, reading the word is as good as reading the identifier.  The gain in bits
-is measured over all documents.  Everything runs on built-in SQL functions.
+hardly anywhere else, reading the word is as good as reading the identifier.  What counts is the
+share of the uncertainty about the identifier that the word removes, so neither the number of
+documents nor how common the identifier is decides.  Everything runs on built-in SQL functions.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ PATTERNS = {
 NEEDS = {"email": "@", "ip": ".", "phone": "+"}  # texts without it are not searched
 CONTEXT_CHARS = 60
 MIN_CONTEXTS = 3
-MIN_BITS = 8.0
+MIN_SHARE = 0.5
 MIN_CHANCE = 0.5
 
 
@@ -97,10 +98,12 @@ def _words(text_col: str) -> Column:
 
 
 def revealing_terms(found: DataFrame, docs: DataFrame, text_col: str, min_contexts: int = MIN_CONTEXTS,
-                    min_bits: float = MIN_BITS, min_chance: float = MIN_CHANCE) -> DataFrame:
-    """Pairs of an identifier and a word that discloses it: value, term, bits.
+                    min_share: float = MIN_SHARE, min_chance: float = MIN_CHANCE) -> DataFrame:
+    """Pairs of an identifier and a word that discloses it: value, term, share.
 
-    ``found`` has text and spans of the texts with identifiers.  Copies of a context count once.
+    ``found`` has text and spans of the documents with identifiers.  A word needs ``min_contexts``
+    different contexts.  ``share`` is 1 if the identifier is certain where the word stands, and 0 if it
+    is as likely as anywhere.  Nothing discloses an identifier that all documents have.
     """
     each = found.select("text", F.explode("spans").alias("s"))
     before = F.expr(f"substring(text, greatest(s.start - {CONTEXT_CHARS} + 1, 1), s.start - greatest(s.start - {CONTEXT_CHARS}, 0))")
@@ -108,21 +111,23 @@ def revealing_terms(found: DataFrame, docs: DataFrame, text_col: str, min_contex
     # A context cut in the middle of a word must not make up a new word.
     before = F.when(F.col("s.start") > CONTEXT_CHARS, F.regexp_replace(before, r"^[^\x20\x09-\x0D]+", "")).otherwise(before)
     after = F.when(F.length(after) == CONTEXT_CHARS, F.regexp_replace(after, r"[^\x20\x09-\x0D]+$", "")).otherwise(after)
-    around = each.select(F.col("s.value").alias("value"), F.concat_ws(" ", before, after).alias("context")).distinct()
-    beside = around.select("value", F.explode(F.array_distinct(F.regexp_extract_all("context", F.lit(WORD), F.lit(0)))).alias("term"))
-    together = cut_lineage(beside.groupBy("value", "term").agg(F.count("*").alias("together")).filter(F.col("together") >= min_contexts)
+    around = each.select(F.col("s.value").alias("value"), F.concat_ws(" ", before, after).alias("context"))
+    around = around.groupBy("value", "context").agg(F.count("*").alias("rows"))
+    beside = around.select("value", "rows", F.explode(F.array_distinct(F.regexp_extract_all("context", F.lit(WORD), F.lit(0)))).alias("term"))
+    together = cut_lineage(beside.groupBy("value", "term").agg(F.count("*").alias("contexts"), F.sum("rows").alias("together")).filter(F.col("contexts") >= min_contexts)
                            .filter(F.length("term") >= 3).filter(~F.col("term").rlike("[0-9@]")))
     candidates = cut_lineage(together.select("term").distinct())
     if candidates.isEmpty():
-        return together.select("value", "term", F.lit(0.0).alias("bits")).limit(0)
+        return together.select("value", "term", F.lit(0.0).alias("share")).limit(0)
     everywhere = (docs.select(F.explode(_words(text_col)).alias("term"))
                   .join(small(candidates), "term").groupBy("term").agg(F.count("*").alias("texts")))
     texts = docs.count()
-    with_value = around.groupBy("value").agg(F.count("*").alias("contexts"))
+    holders = (found.select(F.explode(F.array_distinct(F.transform("spans", lambda s: s["value"]))).alias("value"))
+               .groupBy("value").agg(F.count("*").alias("holders")))
     chance = F.least(F.col("together") / F.col("texts"), F.lit(1.0))
-    return (together.join(everywhere, "term").join(with_value, "value")
-            .withColumn("bits", F.log2(chance / (F.col("contexts") / F.lit(float(max(texts, 1))))))
-            .filter((chance >= min_chance) & (F.col("bits") >= min_bits)).select("value", "term", "bits"))
+    return (together.join(everywhere, "term").join(holders, "value")
+            .withColumn("share", 1 - F.try_divide(F.ln(chance), F.ln(F.col("holders") / F.lit(float(texts)))))
+            .filter((chance >= min_chance) & (F.col("share") >= min_share)).select("value", "term", "share"))
 
 
 def detect(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -134,8 +139,7 @@ def detect(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
     for one called ``spans``, which is replaced.
     """
     marked = identifiers(docs, text_col)
-    some = cut_lineage(marked.filter(F.size("spans") > 0).select(
-        text_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"), "spans").distinct())
+    some = cut_lineage(marked.filter(F.size("spans") > 0).select(F.col(text_col).alias("text"), "spans"))
     telling = cut_lineage(revealing_terms(some, docs, text_col))
     key, more = free_name(marked, "key", "more")
     # A term gives the identifier away wherever it stands, above all where the identifier does not.

@@ -16,3 +16,15 @@ def test_terms_are_marked_without_the_identifier(spark):
     found = marked(spark, texts)
     assert found[4] == [("term", 2, "Zyxwa\\E("), ("term", 17, "Zyxwa\\E(")]
     assert [kind for kind, *_ in found[0]] == ["term", "email"] and found[5] == []
+
+
+def test_terms_in_a_small_table(spark):
+    texts = [f"{i} call Zyxwa at zy@example.org now {i}" for i in range(4)] + [f"number {i} now call" for i in range(4)]
+    found = marked(spark, texts)
+    assert all([value for _, _, value in found[i]] == ["Zyxwa", "zy@example.org"] for i in range(4)) and found[5] == []
+
+
+def test_terms_of_a_common_identifier(spark):
+    texts = [f"{i} call Zyxwa at zy@example.org now {i}" for i in range(600)] + [f"number {i} now call" for i in range(400)]
+    found = marked(spark, texts)
+    assert all([value for _, _, value in found[i]] == ["Zyxwa", "zy@example.org"] for i in range(600)) and found[700] == []
