@@ -174,11 +174,20 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """
     docs = docs.drop("class_id", "n_links")
     mark, = free_name(docs, "_mark")
+    by_text = _classes_by_text(docs, id_col, text_col, similarity, ngram).select(F.col("text_hash").alias(mark), "class_id", "n_links")
+    return (docs.join(by_text, F.xxhash64(text_col) == F.col(mark), "left").drop(mark)
+            .withColumn("class_id", F.coalesce("class_id", F.col(id_col).cast("long")))
+            .withColumn("n_links", F.coalesce("n_links", F.lit(0))))
+
+
+def _classes_by_text(docs: DataFrame, id_col: str, text_col: str, similarity: float, ngram: int) -> DataFrame:
+    """For each distinct text with words: text_hash, class_id, n_links, and the ``first`` document
+    of its class, by id (null last) and text: a struct of no_id, doc and text_hash."""
     signed = docs.select(F.col(id_col).cast("long").alias("doc"), F.xxhash64(text_col).alias("text_hash"),
                          _signatures(ngram, prefix_depth(similarity))(text_col).alias("s")).filter("s.id is not null")
     copies = cut_lineage(signed.select("doc", "text_hash", F.xxhash64("s.id", "s.check").alias("id"), "s.prefixes"))
     # One row per distinct set; all its copies share the prefixes.
-    sets = copies.groupBy("id").agg(F.min("doc").alias("least_doc"), F.first("prefixes").alias("prefixes"), F.min("text_hash").alias("text_hash"))
+    sets = copies.groupBy("id").agg(F.min(F.struct(F.isnull("doc").alias("no_id"), "doc", "text_hash")).alias("first"), F.first("prefixes").alias("prefixes"), F.min("text_hash").alias("text_hash"))
     sets = cut_lineage(sets)
     placed = sets.select("id", F.posexplode("prefixes").alias("tree", "prefix"))
     heads = placed.groupBy("tree", "prefix").agg(F.min("id").alias("head"), F.max("id").alias("other")).filter("head != other")
@@ -198,20 +207,23 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     verified = cut_lineage(paired.groupBy("root", "one", "two").applyInArrow(_verify(similarity), "id long, links long, partner long"))
     degree = verified.groupBy("id").agg(F.sum("links").alias("n_links"))
     roots = components(verified.select(F.col("id").alias("a"), F.col("partner").alias("b")))
-    classes = (sets.select("id", "least_doc").join(roots, F.col("id") == F.col("node"), "left")
-               .select("id", "least_doc", F.coalesce("root", "id").alias("root")))
-    names = classes.groupBy("root").agg(F.min("least_doc").alias("class_id"))
-    known = (classes.join(names, "root").join(degree, "id", "left").select("id", "class_id", F.coalesce("n_links", F.lit(0)).alias("n_links")))
-    by_text = (copies.select("text_hash", "id").distinct().join(known, "id")
-               .select(F.col("text_hash").alias(mark), "class_id", "n_links"))
-    return (docs.join(by_text, F.xxhash64(text_col) == F.col(mark), "left").drop(mark)
-            .withColumn("class_id", F.coalesce("class_id", F.col(id_col).cast("long")))
-            .withColumn("n_links", F.coalesce("n_links", F.lit(0))))
+    classes = (sets.select("id", "first").join(roots, F.col("id") == F.col("node"), "left")
+               .select("id", "first", F.coalesce("root", "id").alias("root")))
+    names = classes.groupBy("root").agg(F.min("first").alias("first"))
+    known = (classes.drop("first").join(names, "root").join(degree, "id", "left")
+             .select("id", F.col("first.doc").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"), "first"))
+    return copies.select("text_hash", "id").distinct().join(known, "id").select("text_hash", "class_id", "n_links", "first")
 
 
-def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options: object) -> DataFrame:
-    """Keep the document with the smallest id of every class, once."""
-    own = {c: free_name(docs, f"_own_{c}")[0] for c in docs.columns if c.lower() in ("class_id", "n_links")}
-    marked = near_duplicate_classes(docs.withColumnsRenamed(own), id_col, text_col, **options)
-    kept = marked.filter(F.col(id_col).cast("long").eqNullSafe(F.col("class_id"))).drop("class_id", "n_links")
-    return kept.withColumnsRenamed({new: old for old, new in own.items()}).select(*docs.columns).dropDuplicates([id_col])
+def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY,
+                ngram: int = NGRAM) -> DataFrame:
+    """Keep one document of every class: the one with the smallest id (null last), then by text.
+
+    Different texts that share an id, or have none, are different documents.  Texts without words
+    stand alone and stay.  Rows that repeat both id and text are one document and are kept once.
+    """
+    mark, first, text = free_name(docs, "_mark", "_first", "_text")
+    by_text = _classes_by_text(docs, id_col, text_col, similarity, ngram).select(F.col("text_hash").alias(mark), F.col("first").alias(first))
+    chosen = F.col(id_col).cast("long").eqNullSafe(F.col(f"{first}.doc")) & (F.col(text) == F.col(f"{first}.text_hash"))
+    return (docs.withColumn(text, F.xxhash64(text_col)).join(by_text, F.col(text) == F.col(mark), "left")
+            .filter(F.col(first).isNull() | chosen).dropDuplicates([id_col, text]).select(*docs.columns))
