@@ -25,14 +25,14 @@ SHORTEST = 6  # code points; shorter words are one edit from too many others
 FEWEST = 5  # occurrences
 DOMINANCE = 5  # a form stands at least this many times as often as its variant
 
-CELL_WORDS = 40_000  # words of one length that one task holds as a tree
-LEAF_WORDS = 16
-PAIRS = 4_000_000  # word and box, or word and word, that are compared at once
+CELL_WORDS = 20_000  # words of one length that one task holds as a tree
+LEAF_WORDS = 32
+BLOCK = 1 << 17  # comparisons of letter counts made at once
 
 # Letter counts are kept in unary, so that the difference of two counts is a number of differing
-# bits: four bits for a plain letter, and twelve pairs of bits that the accented ones share.
-# Counts beyond that, and shared bits, make words look closer than they are, never farther.
-_PLAIN_BITS, _SHARED = 4, 12
+# bits: two bits for each plain letter, and six pairs of bits that the accented ones share.  Counts
+# beyond that, and shared bits, make words look closer than they are, never farther.
+_SHARED = 6
 
 
 def letter_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -50,71 +50,62 @@ def codes(words: list[str]) -> np.ndarray:
 
 
 def letter_bits(letters: np.ndarray) -> np.ndarray:
-    """Letter counts of each row of code points in unary, as two 64-bit numbers."""
-    bits = np.zeros((len(letters), 2), np.uint64)
-    for letter in np.unique(letters):
-        plain = int(letter) - ord("a")
-        if not 0 <= plain < 26:
-            continue
-        count = np.minimum((letters == letter).sum(axis=1), _PLAIN_BITS).astype(np.uint64)
-        bits[:, plain // 16] |= ((np.uint64(1) << count) - np.uint64(1)) << np.uint64(plain % 16 * _PLAIN_BITS)
-    other = (letters < ord("a")) | (letters > ord("z"))
-    for shared in range(_SHARED if other.any() else 0):
-        count = np.minimum((other & (letters % _SHARED == shared)).sum(axis=1), 2).astype(np.uint64)
-        bits[:, 1] |= ((np.uint64(1) << count) - np.uint64(1)) << np.uint64(40 + 2 * shared)
+    """Letter counts of each row of code points in unary, as one 64-bit number."""
+    plain = letters - np.uint32(ord("a"))
+    kind = np.where(plain < 26, plain, 26 + letters % _SHARED)
+    bits = np.zeros(len(letters), np.uint64)
+    for k in np.unique(kind):
+        count = (kind == k).sum(axis=1)
+        bits |= ((count > 0) + 2 * (count > 1)).astype(np.uint64) << np.uint64(2 * k)
     return bits
 
 
-def _distance(extra: np.ndarray) -> np.ndarray:
-    return np.bitwise_count(extra).sum(axis=-1)
-
-
 class LetterTree:
     """A balanced k-d tree over letter counts; every node knows the least and greatest counts."""
 
     def __init__(self, bits: np.ndarray):
-        self.bits = bits
-        self.depth = max(0, int(np.ceil(np.log2(max(len(bits), 1) / LEAF_WORDS))))
-        self.order = np.arange(len(bits))
-        self.least, self.greatest, self.borders = [], [], []
-        for level in range(self.depth + 1):
-            borders = np.linspace(0, len(bits), (1 << level) + 1).astype(np.int64)
-            self.borders.append(borders)
-            if level:
-                for a, b in zip(self.borders[-2][:-1], self.borders[-2][1:]):
-                    self._halve(a, b)
-            self.least.append(np.bitwise_and.reduceat(bits[self.order], borders[:-1]))
-            self.greatest.append(np.bitwise_or.reduceat(bits[self.order], borders[:-1]))
-
-    def _halve(self, a: int, b: int) -> None:
-        """Order the points of a node by the count that divides them most evenly."""
-        part = self.order[a:b]
-        one = np.unpackbits(self.bits[part].view(np.uint8), axis=1, bitorder="little")
-        best = int(np.abs(one.mean(axis=0) - 0.5).argmin())
-        self.order[a:b] = part[np.argsort(one[:, best], kind="stable")]
-
-    def within(self, bits: np.ndarray, reach: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Pairs of a searched word and a point that may differ by ``reach`` letters at most."""
-        block = max(1, PAIRS >> self.depth)
-        for first in range(0, len(bits), block):
-            who = np.arange(first, min(first + block, len(bits)))
-            node = np.zeros(len(who), np.int64)
-            for level in range(self.depth + 1):
-                if level:
-                    who, node = np.repeat(who, 2), (2 * node[:, None] + [0, 1]).ravel()
-                wanted = bits[who]
-                near = _distance((wanted & ~self.greatest[level][node]) | (~wanted & self.least[level][node])) <= reach
-                who, node = who[near], node[near]
-            borders = self.borders[-1]
-            step = max(1, PAIRS // (2 * LEAF_WORDS))
-            for i in range(0, len(who), step):
-                some, leaf = who[i:i + step], node[i:i + step]
-                sizes = borders[leaf + 1] - borders[leaf]
-                nth = np.arange(int(sizes.sum())) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-                point = self.order[np.repeat(borders[leaf], sizes) + nth]
-                some = np.repeat(some, sizes)
-                near = _distance(bits[some] ^ self.bits[point]) <= reach
-                yield some[near], point[near]
+        self.depth = max(0, int(np.ceil(np.log2(len(bits) / LEAF_WORDS))))
+        # Leaves are equally wide; the last places of the table may be empty.
+        self.width = -(-len(bits) >> self.depth)
+        order = np.arange(len(bits))
+        for level in range(self.depth):
+            node = self.width << (self.depth - level)
+            for a in range(0, len(bits), node):
+                part = order[a:a + node]
+                one = np.unpackbits(bits[part].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+                halving = int(np.abs(one.mean(axis=0) - 0.5).argmin())
+                order[a:a + node] = part[np.argsort(one[:, halving], kind="stable")]
+        empty = (self.width << self.depth) - len(bits)
+        self.words = np.append(order, np.full(empty, -1)).reshape(-1, self.width)
+        self.bits = bits[self.words]
+        used = self.words >= 0
+        self.least = [np.bitwise_and.reduce(np.where(used, self.bits, ~np.uint64(0)), axis=1)]
+        self.greatest = [np.bitwise_or.reduce(np.where(used, self.bits, np.uint64(0)), axis=1)]
+        for _ in range(self.depth):
+            self.least.insert(0, self.least[0][::2] & self.least[0][1::2])
+            self.greatest.insert(0, self.greatest[0][::2] | self.greatest[0][1::2])
+
+    def within(self, other: LetterTree, reach: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs of a word here and one in ``other`` whose letter counts differ by ``reach`` at most."""
+        here, there = np.zeros(1, np.int64), np.zeros(1, np.int64)
+        for level in range(max(self.depth, other.depth) + 1):
+            if 0 < level <= self.depth:
+                here, there = (2 * here[:, None] + [0, 1]).ravel(), np.repeat(there, 2)
+            if 0 < level <= other.depth:
+                here, there = np.repeat(here, 2), (2 * there[:, None] + [0, 1]).ravel()
+            i, j = min(level, self.depth), min(level, other.depth)
+            apart = (self.least[i][here] & ~other.greatest[j][there]) | (other.least[j][there] & ~self.greatest[i][here])
+            near = np.bitwise_count(apart) <= reach
+            here, there = here[near], there[near]
+        step = max(1, BLOCK // (self.width * other.width))
+        for i in range(0, len(here), step):
+            a, b = here[i:i + step], there[i:i + step]
+            close = np.flatnonzero(np.bitwise_count(self.bits[a][:, :, None] ^ other.bits[b][:, None, :]).ravel() <= reach)
+            row, y = np.divmod(close, other.width)
+            pair, x = np.divmod(row, self.width)
+            one, two = self.words[a[pair], x], other.words[b[pair], y]
+            used = (one >= 0) & (two >= 0)
+            yield one[used], two[used]
 
 
 def one_edit(short: np.ndarray, long: np.ndarray) -> np.ndarray:
@@ -160,11 +151,9 @@ def _search_cell(table: pa.Table) -> pa.Table:
         if tree is None or not some.any():
             continue
         asked, pairs = pick(some), []
-        for who, point in tree.within(letter_bits(asked.codes), reach):
-            step = max(1, PAIRS // length)
-            for i in range(0, len(who), step):
-                true = one_edit(asked.codes[who[i:i + step]], points.codes[point[i:i + step]])
-                pairs.append((who[i:i + step][true], point[i:i + step][true]))
+        for who, point in LetterTree(letter_bits(asked.codes)).within(tree, reach):
+            true = one_edit(asked.codes[who], points.codes[point])
+            pairs.append((who[true], point[true]))
         who, point = (np.concatenate(side) for side in zip(*pairs)) if pairs else (np.empty(0, np.int64),) * 2
         out.append(_nearest(asked, who, points, point))
         if reach == 1:  # the longer words do not search for shorter ones themselves

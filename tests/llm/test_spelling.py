@@ -27,7 +27,7 @@ def vocabulary() -> dict[str, int]:
     return {w: pick.choice([2, 5, 6, 30, 31, 200]) for w in sorted(words)}
 
 
-@pytest.mark.parametrize("cell_words", [40_000, 40])
+@pytest.mark.parametrize("cell_words", [20_000, 40])
 def test_forms_equal_all_pairs(spark, vocabulary, monkeypatch, cell_words):
     monkeypatch.setattr(spelling, "CELL_WORDS", cell_words)
     rows = spark.createDataFrame([(w, n, "x") for w, n in vocabulary.items()] + [(None, 9, "x")], "word string, times int, best string")
@@ -51,8 +51,9 @@ def test_forms_equal_all_pairs(spark, vocabulary, monkeypatch, cell_words):
 def test_tree_finds_all_points_in_reach():
     letters = np.random.default_rng(1).integers(ord("a"), ord("f"), (700, 9)).astype(np.uint32)
     bits = spelling.letter_bits(letters)
-    found = {(a, b) for who, point in spelling.LetterTree(bits).within(bits, 2) for a, b in zip(who.tolist(), point.tolist())}
-    apart = np.bitwise_count(bits[:, None] ^ bits[None]).sum(axis=2)
+    trees = spelling.LetterTree(bits), spelling.LetterTree(bits[:50])
+    found = {(a, b) for who, point in trees[0].within(trees[1], 2) for a, b in zip(who.tolist(), point.tolist())}
+    apart = np.bitwise_count(bits[:, None] ^ bits[None, :50])
     assert found == set(zip(*(side.tolist() for side in np.nonzero(apart <= 2))))
 
 
