@@ -13,6 +13,7 @@ from portolan.llm import (
     main_text,
     mixing,
     near_duplicates,
+    passages,
     personal_data,
     quality_model,
     quality_rules,
@@ -107,3 +108,9 @@ def repeated_text_report(spark: SparkSession, folder: str) -> DataFrame:
     """What stays of each document without the strings that earlier documents have."""
     found = repeated_text.remove_repeated(read_table(spark, folder, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_passages_report(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of each document without the passages that earlier documents have."""
+    found = passages.remove_repeated_passages(read_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
