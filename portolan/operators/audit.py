@@ -52,7 +52,7 @@ def _positive(c: str) -> Column:
     return F.col(c) > 0
 
 
-def _checks() -> list[tuple[str, str, Column]]:
+def row_rules() -> list[tuple[str, str, Column]]:
     """The declared row rules: (table, constraint name, predicate).  Only FALSE violates."""
     return [
         ("port", "port_latitude_check", _between("latitude", "-90", "90")),
@@ -196,7 +196,7 @@ def audit_checks(db: Db) -> DataFrame:
     """One row per row and declared rule it breaks (FALSE only; NULL passes)."""
     kt = keyed_tables(db)
     by_table: dict[str, list[tuple[Column, str]]] = {}
-    for table, name, pred in _checks():
+    for table, name, pred in row_rules():
         by_table.setdefault(table, []).append((~F.coalesce(pred, F.lit(True)), name))
     return union_all([_explode_labels(kt[t], t, rules) for t, rules in by_table.items() if t in kt])
 
@@ -208,7 +208,7 @@ def audit_rows(db: Db) -> DataFrame:
     rules: dict[str, list[tuple[Column, str]]] = {}
     for t, cols in NOT_NULL.items():
         rules.setdefault(t, []).extend((F.col(c).isNull(), f"not_null:{c}") for c in cols)
-    for table, name, pred in _checks():
+    for table, name, pred in row_rules():
         rules.setdefault(table, []).append((~F.coalesce(pred, F.lit(True)), name))
     return union_all([_explode_labels(kt[t], t, r) for t, r in rules.items() if t in kt])
 
@@ -312,32 +312,30 @@ def overlapping_pairs(assignments: DataFrame, key: list[str], group: str = "capt
     """Unordered pairs of rows with the same ``group`` whose closed date ranges meet
     (``b.depdate <= a.ardate`` and ``b.ardate >= a.depdate``).
 
-    Each row is expanded to the days it covers and joined only to the *first day* of the
-    others, so every candidate pair is a real overlap: the work is the covered days plus
-    the output, never all pairs of a group.  Columns: ``group``, ``a_<key>``, ``b_<key>``
-    with ``a`` the smaller key.
+    The calendar is cut into blocks of 1, 2, 4, ... days.  A range lies in the one or two blocks
+    that are just longer than itself, and meets only longer ranges, in the blocks of their size.
+    A row therefore takes part a few times for each size that occurs, however long it is, and
+    rows far apart never meet.  Columns: ``group``, ``a_<key>``, ``b_<key>`` with ``a`` the
+    smaller key.
     """
-    base = (assignments.filter(F.col("depdate").isNotNull() & F.col("ardate").isNotNull())
-            .withColumn("_lo", F.least(_day("depdate"), _day("ardate")))
-            .withColumn("_hi", F.greatest(_day("depdate"), _day("ardate"))))
-    cover = base.select(group, *[F.col(k).alias(f"a_{k}") for k in key],
-                        F.col("depdate").alias("a_dep"), F.col("ardate").alias("a_ar"),
-                        F.col("_lo").alias("a_lo"),
-                        F.explode(F.sequence("_lo", "_hi")).alias("_d"))
-    start = base.select(group, *[F.col(k).alias(f"b_{k}") for k in key],
-                        F.col("depdate").alias("b_dep"), F.col("ardate").alias("b_ar"),
-                        F.col("_lo").alias("_d"))
-    pairs = cover.join(start, [group, "_d"], "inner")
-    a_key = F.struct(*[F.col(f"a_{k}").alias(k) for k in key])
-    b_key = F.struct(*[F.col(f"b_{k}").alias(k) for k in key])
-    once = (F.col("a_lo") < F.col("_d")) | ((F.col("a_lo") == F.col("_d")) & (a_key < b_key))
-    meets = (F.col("b_dep") <= F.col("a_ar")) & (F.col("b_ar") >= F.col("a_dep"))
-    found = pairs.filter(once & meets)
-    first = F.when(a_key < b_key, a_key).otherwise(b_key)
-    second = F.when(a_key < b_key, b_key).otherwise(a_key)
-    return found.select(group, first.alias("_x"), second.alias("_y")).select(
-        group, *[F.col(f"_x.{k}").alias(f"a_{k}") for k in key],
-        *[F.col(f"_y.{k}").alias(f"b_{k}") for k in key])
+    lo, hi = F.least(_day("depdate"), _day("ardate")), F.greatest(_day("depdate"), _day("ardate"))
+    ranges = (assignments.filter(F.col("depdate").isNotNull() & F.col("ardate").isNotNull())
+              .select(group, F.struct(*key).alias("_key"), "depdate", "ardate", lo.alias("_lo"), hi.alias("_hi"))
+              .withColumn("_size", F.when(F.col("_lo") == F.col("_hi"), 0).otherwise(F.length(F.bin(F.col("_hi") - F.col("_lo"))))))
+    sizes = F.array(*[F.lit(r[0]) for r in ranges.select("_size").distinct().collect()]).cast("array<int>")
+    blocks = "transform(sequence(shiftright(_lo, {0}), shiftright(_hi, {0})), b -> struct({0} as size, b as number))"
+    named = lambda df, side: df.select(group, "_block", *[F.col(c).alias(f"{side}{c}") for c in ("_key", "depdate", "ardate", "_lo", "_size")])
+    longer = named(ranges.withColumn("_block", F.explode(F.expr(blocks.format("_size")))), "a")
+    larger = ranges.withColumn("_sizes", F.filter(sizes, lambda size: size >= F.col("_size")))
+    shorter = named(larger.withColumn("_block", F.explode(F.expr(f"flatten(transform(_sizes, s -> {blocks.format('s')}))"))), "b")
+    pairs = longer.join(shorter, [group, "_block"])
+    # Two ranges may share two blocks; the first one counts.  Equally long ones meet from both sides.
+    once = ((F.col("_block.number") == F.expr("shiftright(greatest(a_lo, b_lo), _block.size)"))
+            & ((F.col("b_size") < F.col("a_size")) | (F.col("a_key") < F.col("b_key"))))
+    meets = (F.col("bdepdate") <= F.col("aardate")) & (F.col("bardate") >= F.col("adepdate"))
+    return (pairs.filter(once & meets)
+            .select(group, F.least("a_key", "b_key").alias("_x"), F.greatest("a_key", "b_key").alias("_y"))
+            .select(group, *[F.col(f"_x.{k}").alias(f"a_{k}") for k in key], *[F.col(f"_y.{k}").alias(f"b_{k}") for k in key]))
 
 
 def _assignments(shipincruise: DataFrame, cruise: DataFrame) -> DataFrame:

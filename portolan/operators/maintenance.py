@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from portolan.functions.columns import enum_is, key_text, text_length, union_all
-from portolan.operators.audit import overlapping_pairs, ship_subtype_ok
+from portolan.operators.audit import ship_subtype_ok
 from portolan.operators.legs import dense_ranks
-from portolan.session import cut_lineage
 
 Db = dict[str, DataFrame]
 
@@ -151,117 +150,3 @@ def update_ships(ship: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFr
         updated = updated.withColumn(c, F.when(F.col("_reason").isNotNull(), F.col(f"_old_{c}"))
                                      .otherwise(F.col(c)))
     return updated.select(*ship.columns), report
-
-
-def append_assignments(stored: DataFrame, incoming: DataFrame, cruise: DataFrame, ship: DataFrame,
-                       captain: DataFrame) -> DataFrame:
-    """Validated insert of ship assignments ``incoming`` (with a ``position`` giving their
-    order) after the ``stored`` ones.
-
-    An incoming row is rejected, first reason wins, as ``foreign_key`` (unknown cruise, ship
-    or captain), ``primary_key`` ((cruiseid, shipid) equals a stored or earlier accepted
-    row), ``unique`` ((cruiseid, captainid) likewise) or ``captain_overlap`` (the captain
-    holds a stored or earlier accepted assignment on another row whose cruise dates meet).
-    Only rows that can affect each other are replayed together: rows of one captain, joined
-    with captains that share a (cruiseid, shipid) key.
-    Columns: position, cruiseid, shipid, captainid, accepted, reason.
-    """
-    inc = incoming.select("position", "cruiseid", "shipid", "captainid")
-    fk = (inc.join(cruise.select("cruiseid").distinct(), "cruiseid", "left_anti")
-          .unionByName(inc.join(ship.select("shipid").distinct(), "shipid", "left_anti"))
-          .unionByName(inc.join(captain.select("captainid").distinct(), "captainid", "left_anti"))
-          .select("position").distinct().withColumn("_fk", F.lit(True)))
-    dates = cruise.select("cruiseid", "depdate", "ardate").dropDuplicates(["cruiseid"])
-    st = stored.select("cruiseid", "shipid", "captainid")
-    pk_stored = st.select("cruiseid", "shipid").distinct().withColumn("_pk0", F.lit(True))
-    uq_stored = st.select("cruiseid", "captainid").distinct().withColumn("_uq0", F.lit(True))
-    # Overlaps with stored rows: pairs between an incoming row and a stored row (row -1).
-    both = (inc.select(F.col("position").alias("row"), "cruiseid", "shipid", "captainid")
-            .unionByName(st.select(F.lit(-1).cast("long").alias("row"), "cruiseid", "shipid", "captainid")))
-    pairs = overlapping_pairs(both.join(dates, "cruiseid", "inner"), ["row", "cruiseid", "shipid"])
-    differ = ~((F.col("a_cruiseid") == F.col("b_cruiseid")) & (F.col("a_shipid") == F.col("b_shipid")))
-    one_stored = (F.col("a_row") == -1) != (F.col("b_row") == -1)
-    ov_stored = (pairs.filter(differ & one_stored)
-                 .select(F.greatest("a_row", "b_row").alias("position")).distinct()
-                 .withColumn("_ov0", F.lit(True)))
-    ov_inc = (pairs.filter(differ & (F.col("a_row") >= 0) & (F.col("b_row") >= 0))
-              .select(F.col("a_row").alias("p1"), F.col("b_row").alias("p2")))
-    judged = (inc.join(fk, "position", "left").join(pk_stored, ["cruiseid", "shipid"], "left")
-              .join(uq_stored, ["cruiseid", "captainid"], "left").join(ov_stored, "position", "left"))
-    static = (F.when(F.col("_fk").isNotNull(), "foreign_key").when(F.col("_pk0").isNotNull(), "primary_key")
-              .when(F.col("_uq0").isNotNull(), "unique").when(F.col("_ov0").isNotNull(), "captain_overlap"))
-    judged = cut_lineage(judged.withColumn("static", static))
-    # Rows still open are replayed per group of captains linked by shared assignment keys;
-    # groups never interact, so each slot of groups is replayed in position order.
-    open_rows = judged.filter(F.col("static").isNull()).select("position", "cruiseid", "shipid", "captainid")
-    group_of = captain_groups(open_rows)
-    slots = max(1, int(open_rows.sparkSession.conf.get("spark.sql.shuffle.partitions") or "200"))
-    rows = (open_rows.join(group_of, "captainid", "left")
-            .withColumn("slot", F.pmod(F.xxhash64(F.coalesce("grp", "captainid")), F.lit(slots))))
-    edges = (ov_inc.join(rows.select(F.col("position").alias("p1"), "slot"), "p1")
-             .join(rows.select(F.col("position").alias("p2")), "p2", "left_semi"))
-    fresh = lambda df: df.select(*[F.col(c).alias(c) for c in df.columns])
-    decided = (fresh(rows.drop("grp")).groupBy("slot").cogroup(fresh(edges).groupBy("slot"))
-               .applyInPandas(assignment_replayer(), "position bigint, reason string"))
-    out = judged.join(decided.withColumnRenamed("reason", "_seq"), "position", "left")
-    reason = F.coalesce(F.col("static"), F.col("_seq"))
-    return out.select("position", "cruiseid", "shipid", "captainid",
-                      reason.isNull().alias("accepted"), reason.alias("reason"))
-
-
-def captain_groups(rows: DataFrame) -> DataFrame:
-    """Connected groups of captains whose rows share a (cruiseid, shipid) key: ``captainid,
-    grp`` with ``grp`` the smallest captain id of the group.  Label propagation over the
-    captain links, one join per round until no label changes; lineage is cut each round."""
-    keyed = rows.select("cruiseid", "shipid", "captainid").distinct()
-    # Link every captain of a key to the key's smallest captain (a star, not all pairs).
-    lead = keyed.groupBy("cruiseid", "shipid").agg(F.min("captainid").alias("_lead"))
-    star = (keyed.join(lead, ["cruiseid", "shipid"])
-            .select(F.col("captainid").alias("src"), F.col("_lead").alias("dst")))
-    links = star.unionByName(star.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    labels = cut_lineage(links.select(F.col("src").alias("captainid"))
-                         .distinct().withColumn("grp", F.col("captainid")))
-    while True:
-        proposed = (links.join(labels.withColumnRenamed("captainid", "src"), "src")
-                    .groupBy(F.col("dst").alias("captainid")).agg(F.min("grp").alias("_g")))
-        nxt = cut_lineage(labels.join(proposed, "captainid", "left")
-                          .select("captainid", F.least("grp", F.coalesce("_g", "grp")).alias("grp")))
-        changed = nxt.join(labels.withColumnRenamed("grp", "_old"), "captainid").filter(
-            F.col("grp") != F.col("_old")).limit(1).count()
-        labels = nxt
-        if changed == 0:
-            return labels
-
-
-def assignment_replayer():
-    """Replay the open assignment rows of one slot in position order.  A closure over pandas
-    only, shipped to executors by value."""
-    import pandas as pd
-
-    def replay(rows: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("position")
-        if rows.empty:
-            return pd.DataFrame({"position": pd.Series([], dtype="int64"),
-                                 "reason": pd.Series([], dtype="object")})
-        meets: dict = {}
-        for p1, p2 in zip(edges["p1"].tolist(), edges["p2"].tolist()):
-            meets.setdefault(p1, set()).add(p2)
-            meets.setdefault(p2, set()).add(p1)
-        pk, uq, accepted, out = set(), set(), set(), []
-        for pos, cru, shp, cap in zip(rows["position"].tolist(), rows["cruiseid"].tolist(),
-                                      rows["shipid"].tolist(), rows["captainid"].tolist()):
-            if (cru, shp) in pk:
-                reason = "primary_key"
-            elif (cru, cap) in uq:
-                reason = "unique"
-            elif meets.get(pos, set()) & accepted:
-                reason = "captain_overlap"
-            else:
-                reason = None
-                pk.add((cru, shp))
-                uq.add((cru, cap))
-                accepted.add(pos)
-            out.append((pos, reason))
-        return pd.DataFrame(out, columns=["position", "reason"])
-
-    return replay

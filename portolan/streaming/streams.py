@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from portolan.operators import admission, booking, maintenance
+from portolan.operators import admission, booking, inserts
 from portolan.operators.legs import dense_ranks
 from portolan.sources.requests import malformed
 from portolan.sources.schemas import STORED_SCHEMAS
@@ -139,8 +139,7 @@ def assignment_handler(spark: SparkSession, log: BatchLog, cruise: DataFrame, sh
             "arrival", (F.lit(offset) + F.col("rank")).alias("position"))
         incoming = batch.join(ranks, "arrival").select("position", "cruiseid", "shipid", "captainid")
         stored = earlier.filter("accepted").select("cruiseid", "shipid", "captainid")
-        log.write(batch_id, {"outcomes": maintenance.append_assignments(stored, incoming, cruise, ship,
-                                                                        captain)})
+        log.write(batch_id, {"outcomes": inserts.insert_assignments(stored, incoming, cruise, ship, captain)})
     return handle
 
 
