@@ -119,8 +119,9 @@ def revealing_terms(found: DataFrame, docs: DataFrame, text_col: str, min_contex
     candidates = cut_lineage(together.select("term").distinct())
     if candidates.isEmpty():
         return together.select("value", "term", F.lit(0.0).alias("share")).limit(0)
-    everywhere = (docs.select(F.explode(_words(text_col)).alias("term"))
-                  .join(small(candidates), "term").groupBy("term").agg(F.count("*").alias("texts")))
+    # Count all words first: a join of their occurrences would grow with every common candidate.
+    everywhere = (docs.select(F.explode(F.filter(_words(text_col), lambda w: F.length(w) >= 3)).alias("term"))
+                  .groupBy("term").agg(F.count("*").alias("texts")).join(small(candidates), "term"))
     texts = docs.count()
     holders = (found.select(F.explode(F.array_distinct(F.transform("spans", lambda s: s["value"]))).alias("value"))
                .groupBy("value").agg(F.count("*").alias("holders")))
