@@ -83,7 +83,7 @@ def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
 
 
 def _shared_hashes(docs: DataFrame, buckets: int) -> DataFrame:
-    """doc, hashes: the representatives that a document has in common with another."""
+    """row, hashes: the representatives that a row has in common with another."""
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
@@ -111,9 +111,9 @@ def _shared_hashes(docs: DataFrame, buckets: int) -> DataFrame:
 
     def answer(table: pa.Table) -> pa.Table:
         hashes, names = _joined(table["hashes"], np.uint32), _joined(table["docs"], np.int64)
-        schema = pa.schema([("doc", pa.int64()), ("hashes", pa.binary())])
+        schema = pa.schema([("row", pa.int64()), ("hashes", pa.binary())])
         if table["bucket"][0].as_py() < 0:
-            return pa.Table.from_batches(list(_packed({"hashes": hashes}, names, "doc")), schema)
+            return pa.Table.from_batches(list(_packed({"hashes": hashes}, names, "row")), schema)
         order = np.argsort(hashes)
         hashes, names = hashes[order], names[order]
         same = hashes[1:] == hashes[:-1]
@@ -121,28 +121,28 @@ def _shared_hashes(docs: DataFrame, buckets: int) -> DataFrame:
         shared[1:] |= same
         shared[:-1] |= same
         shared &= names != KNOWN
-        out = list(_packed({"hashes": hashes[shared]}, names[shared], "doc"))
+        out = list(_packed({"hashes": hashes[shared]}, names[shared], "row"))
         return pa.Table.from_batches(out, schema)
 
     asked = docs.mapInArrow(ask, "bucket long, hashes binary, docs binary")
-    return (asked.groupBy("bucket").applyInArrow(answer, "doc long, hashes binary")
-            .groupBy("doc").agg(F.collect_list("hashes").alias("hashes")))
+    return (asked.groupBy("bucket").applyInArrow(answer, "row long, hashes binary")
+            .groupBy("row").agg(F.collect_list("hashes").alias("hashes")))
 
 
 def _repeated_ranges(docs: DataFrame, buckets: int) -> DataFrame:
-    """doc, ranges: byte ranges (pairs of int64) that repeat a document with a smaller number."""
+    """row, ranges: byte ranges (pairs of int64) that repeat a document with a smaller id."""
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
             for part in slices(batch.column(1)):
-                names = batch.column(0).slice(done, len(part)).to_numpy()
+                names, rows = (batch.column(i).slice(done, len(part)).to_numpy() for i in (0, 3))
                 wanted = [np.frombuffer(b"".join(x), np.uint32) for x in batch.column(2).slice(done, len(part)).to_pylist()]
                 done += len(part)
                 data, offsets = utf8(part)
                 found, document, start, end = fragments(data, offsets)
                 keep = np.isin(found.astype(np.uint32), np.unique(np.concatenate(wanted)))
                 found, document, start, end = found[keep], document[keep], start[keep], end[keep]
-                doc, at = names[document], start - offsets[document]
+                doc, own, at = names[document], rows[document], start - offsets[document]
                 content = RangeHasher.of_bytes(data)(start, end)
                 order = np.lexsort((at, doc, content))
                 lead = np.ones(len(order), dtype=bool)
@@ -151,9 +151,9 @@ def _repeated_ranges(docs: DataFrame, buckets: int) -> DataFrame:
                 # A copy of a fragment of a smaller document in the slice repeats all of it.
                 copy = order[doc[order] > doc[leader]]
                 ranges = np.stack([at[copy], at[copy] + end[copy] - start[copy]], axis=1)
-                for row in _packed({"ranges": ranges}, doc[copy], "key"):
+                for row in _packed({"ranges": ranges}, own[copy], "row"):
                     empty = pa.array([None] * len(row), pa.binary())
-                    yield pa.record_batch([pa.array([-1 - abs(int(names[0])) % (1 << 40)] * len(row), pa.int64()), row[0], row[1], empty, empty], ["bucket", "doc", "ranges", "entries", "text"])
+                    yield pa.record_batch([pa.array([-1 - abs(int(names[0])) % (1 << 40)] * len(row), pa.int64()), row[0], row[1], empty, empty], ["bucket", "row", "ranges", "entries", "text"])
                 # Every other one asks: the smallest document of a fragment, at each of its places.
                 asks = order[doc[order] == doc[leader]]
                 bucket = ((found[asks] >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
@@ -163,25 +163,25 @@ def _repeated_ranges(docs: DataFrame, buckets: int) -> DataFrame:
                     some = asks[first:last]
                     sizes = end[some] - start[some]
                     text = data[np.arange(sizes.sum()) + np.repeat(start[some] - (np.cumsum(sizes) - sizes), sizes)]
-                    entries = np.stack([doc[some], at[some], sizes, (found[some] % np.uint64(GROUPS)).astype(np.int64)], axis=1)
+                    entries = np.stack([doc[some], at[some], sizes, (found[some] % np.uint64(GROUPS)).astype(np.int64), own[some]], axis=1)
                     yield pa.record_batch([pa.array([int(b)]), pa.array([None], pa.int64()), pa.array([None], pa.binary()),
                                            pa.array([_zip(entries.T.tobytes())], pa.binary()), pa.array([_zip(text.tobytes())], pa.binary())],
-                                          ["bucket", "doc", "ranges", "entries", "text"])
+                                          ["bucket", "row", "ranges", "entries", "text"])
 
     def compare(table: pa.Table) -> pa.Table:
-        schema = pa.schema([("doc", pa.int64()), ("ranges", pa.binary())])
+        schema = pa.schema([("row", pa.int64()), ("ranges", pa.binary())])
         if table["bucket"][0].as_py() < 0:
-            return table.select(["doc", "ranges"])
-        entries = np.concatenate([np.frombuffer(_unzip(x), np.int64).reshape(4, -1) for x in table["entries"].to_pylist()], axis=1)
+            return table.select(["row", "ranges"])
+        entries = np.concatenate([np.frombuffer(_unzip(x), np.int64).reshape(5, -1) for x in table["entries"].to_pylist()], axis=1)
         text = np.frombuffer(b"".join(_unzip(x) for x in table["text"].to_pylist()), np.uint8)
         begin = np.cumsum(entries[2]) - entries[2]
         out = []
         for group in np.unique(entries[3]):  # equal strings have one representative, so one group
             some = entries[3] == group
-            out += compare_group(*entries[:3, some], begin[some], text)
+            out += compare_group(*entries[:3, some], entries[4, some], begin[some], text)
         return pa.Table.from_batches(out, schema)
 
-    def compare_group(doc: np.ndarray, at: np.ndarray, size: np.ndarray, begin: np.ndarray, text: np.ndarray) -> list[pa.RecordBatch]:
+    def compare_group(doc: np.ndarray, at: np.ndarray, size: np.ndarray, own: np.ndarray, begin: np.ndarray, text: np.ndarray) -> list[pa.RecordBatch]:
         # Equal fragments are compared once, for the smallest document that has them.
         _, first, kind = np.unique(RangeHasher.of_bytes(text)(begin, begin + size), return_index=True, return_inverse=True)
         least = np.full(len(first), np.iinfo(np.int64).max)
@@ -210,11 +210,11 @@ def _repeated_ranges(docs: DataFrame, buckets: int) -> DataFrame:
         tails = np.union1d(np.flatnonzero(edge[1:] == -1), cut - 1)
         start = at[entry[heads]] + nth[heads]
         ranges = np.stack([start, start + tails - heads + LENGTH], axis=1)
-        return list(_packed({"ranges": ranges}, doc[entry[heads]], "doc"))
+        return list(_packed({"ranges": ranges}, own[entry[heads]], "row"))
 
-    asked = docs.mapInArrow(ask, "bucket long, doc long, ranges binary, entries binary, text binary")
-    return (asked.groupBy("bucket").applyInArrow(compare, "doc long, ranges binary")
-            .groupBy("doc").agg(F.collect_list("ranges").alias("ranges")))
+    asked = docs.mapInArrow(ask, "bucket long, row long, ranges binary, entries binary, text binary")
+    return (asked.groupBy("bucket").applyInArrow(compare, "row long, ranges binary")
+            .groupBy("row").agg(F.collect_list("ranges").alias("ranges")))
 
 
 def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -225,12 +225,14 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     cross documents.  Null texts are empty.  A null id counts as the smallest; rows with equal
     ids are one document to each other, so they never remove each other's text.
     """
+    # Rows that repeat an id with another text are told apart by a hash of both.
     rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 62))).alias("doc"), F.coalesce(text_col, F.lit("")).alias("text"))
-    lengthy = rows.filter(F.octet_length("text") >= LENGTH)
+    rows = rows.withColumn("row", F.xxhash64("doc", "text"))
     total = rows.select(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = int(total // BUCKET_BYTES) + 1
-    shared = _shared_hashes(lengthy, buckets)
-    candidates = lengthy.join(shared, "doc").select("doc", "text", "hashes")
+    shared = _shared_hashes(rows.filter(F.octet_length("text") >= LENGTH).select("row", "text"), buckets)
+    # Both joins deal the same columns by row, so that all texts are shuffled once.
+    candidates = rows.join(shared, "row").select("doc", "text", "hashes", "row")
     ranges = _repeated_ranges(candidates, buckets)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -250,5 +252,5 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*out), kinds)] if out else [pa.array([], k) for k in kinds],
                                   ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return rows.join(ranges, "doc", "left").select("doc", "text", "ranges").mapInArrow(
+    return rows.join(ranges, "row", "left").select("doc", "text", "ranges").mapInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 # The white space that separates words: space and the control characters tab to return.
 IS_SPACE = np.zeros(256, dtype=bool)

@@ -73,6 +73,13 @@ def test_repeated_text(docs, texts, empty):
     assert repeated_text.remove_repeated(empty).count() == 0
 
 
+def test_repeated_text_of_rows_that_share_an_id(spark):
+    once, other, shared = "a made-up text of its own " * 3, "something else that stands only here." * 3, "words that the first document has too " * 4
+    rows = [(1, shared), (5, other + shared), (5, once * 2), (None, once), (None, None)]
+    got = {(r.doc_id, r.n_bytes): r.n_removed for r in repeated_text.remove_repeated(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {(1, len(shared)): 0, (5, len(other + shared)): len(shared), (5, len(once * 2)): len(once * 2), (None, len(once)): 0, (None, 0): 0}
+
+
 def test_line_chunks(docs, texts, empty):
     rows = {r.doc_id: r for r in line_chunks.drop_repeated(docs).collect()}
     assert rows[1].text == texts[1][1] and rows[5].text is None  # one line is no multi-line chunk
