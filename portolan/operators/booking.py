@@ -14,12 +14,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from portolan.functions.columns import HOLD_RATE, dec, price_in_range, sees_holds
+from portolan.functions.columns import HOLD_GRACE_DAYS, HOLD_RATE, dec, price_in_range, sees_holds
 from portolan.operators.legs import StopIndex, expand_legs, span_bounds, stop_index
-from portolan.operators.segments import covered_segments, first_leg_of, segment_index, segment_legs
+from portolan.operators.segments import legs_of, load_profile, peaks
 from portolan.session import cut_lineage
 from portolan.sources.tables import cabins, codelist
 
@@ -95,13 +95,20 @@ def routed(requests: DataFrame, fl: Fleet) -> DataFrame:
 
 # ---------------------------------------------------------------- tickets
 
+def paid_and_held(amount: Column) -> dict[str, Column]:
+    """An amount as paid or held, by the booking's payment date."""
+    paid = F.col("paymentdate").isNotNull()
+    return {"paid": F.when(paid, amount).otherwise(0), "held": F.when(~paid, amount).otherwise(0)}
+
+
 def ticket_capacity_snapshot(ticket: DataFrame, stops: StopIndex, same_cruise: bool = False) -> DataFrame:
     """Paid and held stored tickets per ``(shipid, cabinid, leg)``."""
-    legs = expand_legs(span_bounds(ticket.select("shipid", "cabinid", "fromport", "toport",
-                                                 "paymentdate"), stops), stops, same_cruise)
-    return (legs.groupBy("shipid", "cabinid", "leg").agg(
-        F.count(F.col("paymentdate")).alias("paid"),
-        F.sum(F.when(F.col("paymentdate").isNull(), 1).otherwise(0)).cast("long").alias("held")))
+    key = ["shipid", "cabinid"]
+    bounded = span_bounds(ticket.select(*key, "fromport", "toport", "paymentdate"), stops)
+    if same_cruise:
+        return expand_legs(bounded, stops, same_cruise).groupBy(*key, "leg").agg(*[F.sum(n).cast("long").alias(c) for c, n in paid_and_held(F.lit(1)).items()])
+    profile = load_profile(bounded, paid_and_held(F.lit(1)), key).filter("bookings > 0")
+    return legs_of(profile, stops).select(*key, "leg", F.col("paid").cast("long").alias("paid"), F.col("held").cast("long").alias("held"))
 
 
 def ticket_rate(fl: Fleet, requests: DataFrame) -> DataFrame:
@@ -149,36 +156,28 @@ def quote_tickets(fl: Fleet, requests: DataFrame, ticket: DataFrame, client: Dat
 
 
 def first_full_ticket_leg(fl: Fleet, rated: DataFrame, ticket: DataFrame) -> DataFrame:
-    """Smallest leg of each request where visible stored tickets reach the seats, judged on
-    the segments of the cabin rather than leg by leg.  Columns: request_seq, first_full_leg."""
+    """Smallest leg of each request where visible stored tickets reach the seats.  Every
+    segment of a cabin knows the next full one.  Columns: request_seq, first_full_leg."""
     key = ["shipid", "cabinid"]
-    spans = rated.select("request_seq", *key, "lo", "hi", "sees_holds", "seats")
-    stored = cut_lineage(span_bounds(ticket.select(*key, "fromport", "toport", "paymentdate"), fl.stops))
-    index = segment_index([stored.select(*key, "lo", "hi"), spans.select(*key, "lo", "hi")], key)
-    counts = (covered_segments(stored, index, key).groupBy(*key, "seg")
-              .agg(F.count("paymentdate").alias("paid"),
-                   F.sum(F.when(F.col("paymentdate").isNull(), 1).otherwise(0)).alias("held")))
-    full = (covered_segments(spans, index, key).join(counts, [*key, "seg"], "left")
-            .withColumn("visible", F.coalesce("paid", F.lit(0))
-                        + F.when(F.col("sees_holds"), F.coalesce("held", F.lit(0))).otherwise(0))
-            .filter(F.col("visible") >= F.col("seats"))
-            .groupBy("request_seq", *key).agg(F.min("seg").alias("_ffs")))
-    return (first_leg_of(full, index, fl.stops, key, "_ffs", "first_full_leg")
-            .select("request_seq", "first_full_leg"))
+    spans = rated.select("request_seq", *key, "lo", "hi", "sees_holds")
+    stored = span_bounds(ticket.select(*key, "fromport", "toport", "paymentdate"), fl.stops)
+    ahead = Window.partitionBy(*key).orderBy("lo").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    next_full = lambda load: F.min(F.when(load >= F.col("seats"), F.col("lo"))).over(ahead)
+    profile = (load_profile(stored, paid_and_held(F.lit(1)), key, spans).join(fl.cabin_rates.select(*key, "seats"), key)
+               .select(*key, "lo", next_full(F.col("paid")).alias("_by_paid"), next_full(F.col("paid") + F.col("held")).alias("_by_all")))
+    found = (spans.filter("hi > lo").join(profile, [*key, "lo"])
+             .withColumn("_full", F.when(F.col("sees_holds"), F.col("_by_all")).otherwise(F.col("_by_paid"))).filter("_full < hi"))
+    ords = fl.stops.stops.select((F.col("ordinal") - 1).alias("_full"), F.col("numberincruise").alias("first_full_leg"))
+    return found.join(ords, "_full").select("request_seq", "first_full_leg")
 
 
 def overbooked_cabin_legs(fl: Fleet, ticket: DataFrame) -> DataFrame:
-    """Legs where stored paid tickets already exceed the cabin's seats.  Paid counts are
-    taken per segment of the cabin; only the offending segments are expanded to legs."""
+    """Legs where stored paid tickets already exceed the cabin's seats.  Only the offending
+    segments of a cabin are expanded to legs."""
     key = ["shipid", "cabinid"]
-    stored = cut_lineage(span_bounds(ticket.filter(F.col("paymentdate").isNotNull())
-                                     .select(*key, "fromport", "toport"), fl.stops))
-    index = cut_lineage(segment_index([stored.select(*key, "lo", "hi")], key))
-    over = (covered_segments(stored, index, key).groupBy(*key, "seg").agg(F.count(F.lit(1)).alias("paid"))
-            .join(fl.cabin_rates.select(*key, "seats"), key, "inner")
-            .filter(F.col("paid") > F.col("seats")))
-    return (segment_legs(over, index, fl.stops, key)
-            .select("shipid", "cabinid", "leg", F.col("paid").cast("long").alias("paid"), "seats"))
+    stored = span_bounds(ticket.filter(F.col("paymentdate").isNotNull()).select(*key, "fromport", "toport"), fl.stops)
+    over = load_profile(stored, {"paid": F.lit(1)}, key).join(fl.cabin_rates.select(*key, "seats"), key).filter("paid > seats")
+    return legs_of(over, fl.stops).select(*key, "leg", F.col("paid").cast("long").alias("paid"), "seats")
 
 
 def ticket_price_check(fl: Fleet, ticket: DataFrame) -> DataFrame:
@@ -191,17 +190,32 @@ def ticket_price_check(fl: Fleet, ticket: DataFrame) -> DataFrame:
 
 def displaced_holds(fl: Fleet, requests: DataFrame, ticket: DataFrame) -> DataFrame:
     """For paid requests paying within a week of departure: how many stored holds on the
-    same cabin and legs they ignore.  Holds and requests meet on the cabin's segments."""
+    same cabin and legs they ignore.
+
+    A hold shares a leg with a request if it begins before the request ends and does not end before
+    the request begins.  Both are counts of holds up to a point of the cabin's line, so requests
+    and holds never meet.  Ticket ids that stand for several spans are few and counted apart."""
     key = ["shipid", "cabinid"]
     late = cut_lineage(routed(requests, fl)
                        .filter(F.col("paymentdate").isNotNull() & F.col("departure").isNotNull()
-                               & (F.date_add("paymentdate", 7) > F.col("departure"))))
-    holds = cut_lineage(span_bounds(ticket.filter(F.col("paymentdate").isNull())
-                                    .select("ticketid", *key, "fromport", "toport"), fl.stops))
-    index = segment_index([holds.select(*key, "lo", "hi"), late.select(*key, "lo", "hi")], key)
-    counts = (covered_segments(late.select("request_seq", *key, "lo", "hi"), index, key)
-              .join(covered_segments(holds.select("ticketid", *key, "lo", "hi"), index, key), [*key, "seg"])
-              .groupBy("request_seq").agg(F.count_distinct("ticketid").alias("held")))
+                               & (F.date_add("paymentdate", HOLD_GRACE_DAYS) > F.col("departure"))))
+    holds = (span_bounds(ticket.filter(F.col("paymentdate").isNull()).select("ticketid", *key, "fromport", "toport"), fl.stops)
+             .filter("hi > lo AND ticketid IS NOT NULL").select("ticketid", *key, "lo", "hi").distinct())
+    holds = cut_lineage(holds.withColumn("spans", F.count("*").over(Window.partitionBy("ticketid"))))
+    once, several = holds.filter("spans = 1"), holds.filter("spans > 1")
+    mark = lambda bound, **values: F.struct(F.col(bound).alias("p"), *[F.lit(v).alias(n) for n, v in values.items()])
+    points = (once.select(*key, F.explode(F.array(mark("lo", begun=1, ended=0), mark("hi", begun=0, ended=1))).alias("e")).groupBy(*key, F.col("e.p").alias("p"))
+              .agg(F.sum("e.begun").alias("begun"), F.sum("e.ended").alias("ended")))
+    asked = late.filter("hi > lo").select("request_seq", *key, F.explode(F.array(
+        mark("hi", is_end=True), mark("lo", is_end=False))).alias("e")).select("request_seq", *key, "e.*")
+    line = Window.partitionBy(*key).orderBy("p")
+    before = F.coalesce(F.sum("begun").over(line.rangeBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    upto = F.coalesce(F.sum("ended").over(line.rangeBetween(Window.unboundedPreceding, 0)), F.lit(0))
+    counted = (points.unionByName(asked, allowMissingColumns=True)
+               .withColumn("n", F.when(F.col("is_end"), before).otherwise(-upto)).filter("request_seq IS NOT NULL").select("request_seq", "n"))
+    again = (late.select("request_seq", *key, F.col("lo").alias("_lo"), F.col("hi").alias("_hi")).join(several, key)
+             .filter("_lo < hi AND lo < _hi AND _lo < _hi").groupBy("request_seq").agg(F.count_distinct("ticketid").alias("n")))
+    counts = counted.unionByName(again).groupBy("request_seq").agg(F.sum("n").alias("held"))
     return (late.join(counts, "request_seq", "left")
             .select("request_seq", "departure", "paymentdate",
                     F.coalesce("held", F.lit(0)).cast("long").alias("held")))
@@ -219,43 +233,29 @@ def manifest_weight(items: Column) -> Column:
 def freight_capacity_snapshot(shipmanifest: DataFrame, stops: StopIndex,
                               same_cruise: bool = False) -> DataFrame:
     """Paid and held stored freight weight per ``(shipid, leg)``."""
-    m = shipmanifest.select("shipid", "fromport", "toport", "paymentdate",
-                            manifest_weight(F.col("items")).alias("_w"))
-    legs = expand_legs(span_bounds(m, stops), stops, same_cruise)
-    zero = F.lit(0).cast(WEIGHT)
-    return (legs.groupBy("shipid", "leg").agg(
-        F.coalesce(F.sum(F.when(F.col("paymentdate").isNotNull(), F.col("_w"))), zero)
-        .cast(WEIGHT).alias("paid_weight"),
-        F.coalesce(F.sum(F.when(F.col("paymentdate").isNull(), F.col("_w"))), zero)
-        .cast(WEIGHT).alias("held_weight")))
+    bounded = span_bounds(shipmanifest.select("shipid", "fromport", "toport", "paymentdate",
+                                              manifest_weight(F.col("items")).alias("_w")), stops)
+    weights = [F.col(c).cast(WEIGHT).alias(f"{c}_weight") for c in ("paid", "held")]
+    if same_cruise:
+        summed = expand_legs(bounded, stops, same_cruise).groupBy("shipid", "leg").agg(*[F.sum(n).alias(c) for c, n in paid_and_held(F.col("_w")).items()])
+        return summed.select("shipid", "leg", *weights)
+    profile = load_profile(bounded, paid_and_held(F.col("_w")), ["shipid"]).filter("bookings > 0")
+    return legs_of(profile, stops).select("shipid", "leg", *weights)
 
 
 def ship_load(fl: Fleet, requests: DataFrame, shipmanifest: DataFrame) -> DataFrame:
-    """Per manifest request: legs, peak visible stored load, tonnage and whether full,
-    judged on the segments of the ship rather than leg by leg."""
+    """Per manifest request: legs, peak visible stored load, tonnage and whether full."""
     r = cut_lineage(routed(requests, fl).join(fl.ships.select("shipid", "tonnage"), "shipid", "left"))
-    key = ["shipid"]
-    spans = r.select("request_seq", "shipid", "lo", "hi", "sees_holds", "tonnage")
-    stored = cut_lineage(span_bounds(shipmanifest.select("shipid", "fromport", "toport", "paymentdate",
-                                                         manifest_weight(F.col("items")).alias("_w")),
-                                     fl.stops))
-    index = segment_index([stored.select(*key, "lo", "hi"), spans.select(*key, "lo", "hi")], key)
-    zero = F.lit(0).cast(WEIGHT)
-    weights = (covered_segments(stored, index, key).groupBy(*key, "seg")
-               .agg(F.coalesce(F.sum(F.when(F.col("paymentdate").isNotNull(), F.col("_w"))), zero)
-                    .alias("paid_weight"),
-                    F.coalesce(F.sum(F.when(F.col("paymentdate").isNull(), F.col("_w"))), zero)
-                    .alias("held_weight")))
-    loads = (covered_segments(spans, index, key).join(weights, [*key, "seg"], "left")
-             .withColumn("_load", F.coalesce("paid_weight", zero)
-                         + F.when(F.col("sees_holds"), F.coalesce("held_weight", zero)).otherwise(zero))
-             .groupBy("request_seq").agg(
-                 F.max("_load").alias("_peak"),
-                 F.max(F.col("_load") >= F.col("tonnage")).alias("_full")))
+    stored = span_bounds(shipmanifest.select("shipid", "fromport", "toport", "paymentdate",
+                                             manifest_weight(F.col("items")).alias("_w")), fl.stops)
+    profile = load_profile(stored, paid_and_held(F.col("_w")), ["shipid"], r)
+    profile = cut_lineage(profile.select("shipid", "seg", "lo", "paid", (F.col("paid") + F.col("held")).alias("all")))
+    loads = peaks(r, profile, ["shipid"], ["paid", "all"])
+    peak = F.when(F.col("sees_holds"), F.col("all")).otherwise(F.col("paid"))
     return (r.join(loads, "request_seq", "left")
             .select("request_seq", "legs",
-                    F.coalesce("_peak", F.lit(0)).cast(WEIGHT).alias("peak"), "tonnage",
-                    F.coalesce("_full", F.lit(False)).alias("full")))
+                    F.coalesce(peak, F.lit(0)).cast(WEIGHT).alias("peak"), "tonnage",
+                    F.coalesce(peak >= F.col("tonnage"), F.lit(False)).alias("full")))
 
 
 def item_types(requests: DataFrame, cargo: DataFrame, ships: DataFrame) -> DataFrame:
@@ -357,18 +357,12 @@ def price_manifests(fl: Fleet, requests: DataFrame, cargo: DataFrame, shipmanife
 
 
 def overloaded_ship_legs(fl: Fleet, shipmanifest: DataFrame) -> DataFrame:
-    """Legs where stored paid freight already exceeds the ship's tonnage, judged per
-    segment of the ship; only the offending segments are expanded to legs."""
-    key = ["shipid"]
-    stored = cut_lineage(span_bounds(shipmanifest.filter(F.col("paymentdate").isNotNull())
-                                     .select("shipid", "fromport", "toport",
-                                             manifest_weight(F.col("items")).alias("_w")), fl.stops))
-    index = cut_lineage(segment_index([stored.select(*key, "lo", "hi")], key))
-    tonnage = fl.ships.select("shipid", "tonnage").filter(F.col("tonnage").isNotNull())
-    over = (covered_segments(stored, index, key).groupBy(*key, "seg")
-            .agg(F.sum("_w").cast(WEIGHT).alias("paid_weight"))
-            .join(tonnage, "shipid", "inner").filter(F.col("paid_weight") > F.col("tonnage")))
-    return segment_legs(over, index, fl.stops, key).select("shipid", "leg", "paid_weight", "tonnage")
+    """Legs where stored paid freight already exceeds the ship's tonnage.  Only the offending
+    segments of a ship are expanded to legs."""
+    stored = span_bounds(shipmanifest.filter(F.col("paymentdate").isNotNull())
+                         .select("shipid", "fromport", "toport", manifest_weight(F.col("items")).alias("_w")), fl.stops)
+    over = load_profile(stored, {"paid": F.col("_w")}, ["shipid"]).join(fl.ships.select("shipid", "tonnage"), "shipid").filter("paid > tonnage")
+    return legs_of(over, fl.stops).select("shipid", "leg", F.col("paid").cast(WEIGHT).alias("paid_weight"), "tonnage")
 
 
 def manifest_price_check(fl: Fleet, shipmanifest: DataFrame) -> DataFrame:

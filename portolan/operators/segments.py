@@ -10,21 +10,58 @@ span from one end of the timetable to the other would otherwise become millions
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from portolan.functions.columns import union_all
 from portolan.operators.legs import StopIndex
+from portolan.session import cut_lineage
 
 
-def segment_index(spans: list[DataFrame], key: list[str]) -> DataFrame:
-    """Cut points of every resource: ``key..., p, seg`` where segment ``seg`` (0-based) is
-    the ordinal range ``(p, next p]``."""
-    points = union_all([s.filter(F.col("hi") > F.col("lo"))
-                        .select(*key, F.col(bound).alias("p")) for s in spans for bound in ("lo", "hi")])
-    points = points.distinct()
-    order = Window.partitionBy(*key).orderBy("p")
-    return points.withColumn("seg", (F.row_number().over(order) - 1).cast("long"))
+def load_profile(booked: DataFrame, amounts: dict[str, Column], key: list[str], points: DataFrame | None = None) -> DataFrame:
+    """Load of every segment of every resource: ``key..., seg, lo, hi``, the ``amounts`` and the
+    number of ``bookings`` that cover it.
+
+    A booking adds its amounts where it begins and takes them off where it ends, so a segment's
+    load is a running sum and no booking is spread over what it covers.  The spans in ``points``
+    cut segments too but weigh nothing.  The last cut point of a resource has no ``hi``."""
+    names = [*amounts, "bookings"]
+    ends = lambda df, weights, sign: df.filter("hi > lo").select(*key, F.explode(F.array(
+        F.struct(F.col("lo").alias("p"), F.lit(sign).alias("sign")), F.struct(F.col("hi").alias("p"), F.lit(-sign).alias("sign")))).alias("end"),
+        *[w.alias(n) for n, w in weights.items()])
+    changes = ends(booked, {**amounts, "bookings": F.lit(1)}, 1)
+    if points is not None:
+        changes = changes.unionByName(ends(points, {}, 0), allowMissingColumns=True)
+    changes = changes.groupBy(*key, F.col("end.p").alias("lo")).agg(*[F.coalesce(F.sum(F.col(n) * F.col("end.sign")), F.lit(0)).alias(n) for n in names])
+    order = Window.partitionBy(*key).orderBy("lo")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return changes.select(*key, (F.row_number().over(order) - 1).cast("long").alias("seg"), "lo", F.lead("lo").over(order).alias("hi"),
+                          *[F.sum(n).over(so_far).alias(n) for n in names])
+
+
+def legs_of(segments: DataFrame, stops: StopIndex) -> DataFrame:
+    """One row for each leg of segments with ``lo`` and ``hi``; adds ``leg``."""
+    ords = stops.stops.filter(F.col("ordinal").isNotNull()).select(F.col("ordinal").alias("_ord"), F.col("numberincruise").alias("leg"))
+    return segments.filter("hi > lo").withColumn("_ord", F.explode(F.sequence(F.col("lo") + 1, F.col("hi")))).join(ords, "_ord").drop("_ord")
+
+
+def peaks(spans: DataFrame, profile: DataFrame, key: list[str], measures: list[str]) -> DataFrame:
+    """Largest value of each measure over each span: ``request_seq`` and the measures.
+
+    The profile's maxima over 1, 2, 4, ... segments are tabled once.  Two of them, which may
+    overlap, cover any span, so a span costs two lookups however long it is.  The ends of the
+    spans must be cut points of the profile."""
+    at = lambda bound: profile.select(*key, F.col("lo").alias(bound), F.col("seg").alias(f"_{bound}"))
+    placed = spans.filter("hi > lo").select("request_seq", *key, "lo", "hi").join(at("lo"), [*key, "lo"]).join(at("hi"), [*key, "hi"])
+    placed = cut_lineage(placed.select("request_seq", *key, "_lo", "_hi", (F.length(F.bin(F.col("_hi") - F.col("_lo"))) - 1).alias("size")))
+    largest = placed.agg(F.max("size")).first()[0]
+    order, table = Window.partitionBy(*key).orderBy("seg"), profile.withColumns({f"{m}_0": F.col(m) for m in measures})
+    for size in range(largest or 0):
+        table = table.withColumns({f"{m}_{size + 1}": F.greatest(f"{m}_{size}", F.lead(f"{m}_{size}", 1 << size).over(order)) for m in measures})
+    sizes = F.array(*[F.struct(F.lit(k).alias("size"), *[F.col(f"{m}_{k}").alias(m) for m in measures]) for k in range((largest or 0) + 1)])
+    table = table.select(*key, "seg", F.explode(sizes).alias("over")).select(*key, "seg", "over.*")
+    begins = F.array_distinct(F.array(F.col("_lo"), F.col("_hi") - F.expr("shiftleft(1L, size)")))
+    return (placed.select("request_seq", *key, "size", F.explode(begins).alias("seg")).join(table, [*key, "seg", "size"])
+            .groupBy("request_seq").agg(*[F.max(m).alias(m) for m in measures]))
 
 
 def covered_segments(spans: DataFrame, index: DataFrame, key: list[str]) -> DataFrame:
@@ -45,14 +82,3 @@ def first_leg_of(segs: DataFrame, index: DataFrame, stops: StopIndex, key: list[
         F.col("ordinal").alias("_ord"), F.col("numberincruise").alias(out))
     return (segs.join(starts, [*key, seg_col], "left").join(ords, "_ord", "left")
             .drop("_ord", seg_col))
-
-
-def segment_legs(segs: DataFrame, index: DataFrame, stops: StopIndex, key: list[str]) -> DataFrame:
-    """Expand segments (rows with ``key`` and ``seg``) back to their legs; adds ``leg``."""
-    start = index.select(*key, "seg", F.col("p").alias("_p"))
-    end = index.select(*key, (F.col("seg") - 1).alias("seg"), F.col("p").alias("_q"))
-    ords = stops.stops.filter(F.col("ordinal").isNotNull()).select(
-        F.col("ordinal").alias("_ord"), F.col("numberincruise").alias("leg"))
-    return (segs.join(start, [*key, "seg"]).join(end, [*key, "seg"])
-            .withColumn("_ord", F.explode(F.sequence(F.col("_p") + 1, F.col("_q"))))
-            .join(ords, "_ord").drop("_ord", "_p", "_q"))
