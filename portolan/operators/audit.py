@@ -289,6 +289,53 @@ def audit_parent_changes(db: Db, proposals: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("children")))
 
 
+def _tags(links: list[tuple[str, list[Column]]], is_parent: bool) -> Column:
+    """Names of foreign keys with the key as text, without keys that have a NULL part."""
+    return F.array(*[F.when(F.forall(F.array(*[p.isNotNull() for p in parts]), lambda given: given),
+                            F.struct(F.lit(name).alias("constraint"), key_text(*parts).alias("parent_key"), F.lit(is_parent).alias("is_parent")))
+                     for name, parts in links])
+
+
+def foreign_key_usage(db: Db) -> DataFrame:
+    """For every foreign key and value of its parent table: how many child rows hold it, which
+    blocks deleting the parent or changing its key.  ``constraint, parent_key, children``.
+
+    Every stored table is read once.  Each row is tagged with all keys that it offers as a parent
+    and all that it holds as a child, its nested rows included, and the tags are counted together.
+    """
+    # Where the rows of a logical table are stored: the table, and the nested column or code list.
+    nested = {"cabin": ("ship", "cabins"), "actofdecommission": ("ship", "decommission"), "shipmanifestrow": ("shipmanifest", "items")}
+    links: dict[tuple[str, str | None], list[tuple[str, list[str], bool]]] = {}
+    for child, name, child_columns, parent, parent_columns, _ in FOREIGN_KEYS:
+        for table, columns, is_parent in ((child, child_columns, False), (parent, parent_columns, True)):
+            stored, part = nested.get(table, ("refcode", table) if table in CODESETS else (table, None))
+            links.setdefault((stored, part), []).append((name, columns, is_parent))
+
+    def tagged(stored: str) -> DataFrame:
+        df, tags = db[stored], []
+        for (table, part), keys in links.items():
+            if table != stored:
+                continue
+            def of(row: Column | None) -> Column:
+                # The key of the row that holds a nested one is not repeated in it.
+                pick = lambda c: F.col(c) if row is None or (c in df.columns and c in ("shipid", "manifestid")) else row[c]
+                return F.concat(*[_tags([(name, [pick(c) for c in columns])], is_parent) for name, columns, is_parent in keys])
+            if table == "refcode":
+                tags.append(F.when(F.col("codeset") == part, of(None)))
+            elif part is None:
+                tags.append(of(None))
+            else:
+                rows = F.col(part) if part != "decommission" else F.when(F.col(part).isNotNull(), F.array(part))
+                tags.append(F.flatten(F.transform(rows, of)))
+        empty = F.array().cast("array<struct<constraint:string,parent_key:string,is_parent:boolean>>")
+        return df.select(F.explode(F.array_compact(F.concat(*[F.coalesce(t, empty) for t in tags]))).alias("tag")).select("tag.*")
+
+    counted = (union_all([tagged(stored) for stored in dict.fromkeys(table for table, _ in links)])
+               .groupBy("constraint", "parent_key")
+               .agg(F.bool_or("is_parent").alias("is_parent"), F.count_if(~F.col("is_parent")).alias("children")))
+    return counted.filter("is_parent").select("constraint", "parent_key", "children")
+
+
 def ship_subtype_ok() -> Column:
     """A cargo ship has cargo type, tonnage and freight rate; a passenger ship has none."""
     cargo_cols = [F.col(c).isNotNull() for c in ("typeid", "tonnage", "transpcost")]

@@ -217,3 +217,13 @@ def dense_ranks(values: DataFrame, col: str) -> DataFrame:
         return v.select(F.col("v").alias(col), F.lit(None).cast("long").alias("rank"))
     return (_ranked(v.select("v", F.lit(1).alias("is_stop")), buckets)
             .select(F.col("v").alias(col), "rank"))
+
+
+def running_totals(rows: DataFrame, col: str, amount: str) -> DataFrame:
+    """Sum of ``amount`` over all rows up to each value of ``col`` (one row a value), by the same
+    bucketed prefix sums.  NULL values are left out.  Columns: v, n (the row's own), total."""
+    values = rows.filter(F.col(col).isNotNull()).select(F.col(col).cast("long").alias("v"), F.col(amount).alias("is_stop"), F.col(amount).alias("n"))
+    buckets = _bounds(values, "v")
+    if buckets is None:
+        return values.select("v", "n", F.col("n").alias("total"))
+    return _ranked(values, buckets).select("v", "n", F.col("rank").alias("total"))

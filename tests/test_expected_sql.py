@@ -7,7 +7,7 @@ import pytest
 
 from compare import assert_same
 from portolan.expected import all_expected_sql
-from portolan.plans import jobs
+from portolan.plans import jobs, upkeep
 
 STATEMENTS = all_expected_sql()
 
@@ -16,4 +16,5 @@ STATEMENTS = all_expected_sql()
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_matches_statement(spark, data_root, name, folder):
     path = f"{data_root}/{folder}"
-    assert_same(getattr(jobs, name)(spark, path), path, STATEMENTS[name])
+    job = getattr(jobs, name, None) or getattr(upkeep, name)
+    assert_same(job(spark, path), path, STATEMENTS[name])
