@@ -24,8 +24,8 @@ from portolan.llm.text import RangeHasher, slices, utf8
 
 LENGTH = 50
 PIECE = 16
-GROUPS = 8  # parts of a bucket that are compared one after the other
-BUCKET_BYTES = 16 << 20  # text whose representatives one task compares
+GROUPS = 16  # parts of a bucket that are compared one after the other
+BUCKET_BYTES = 8 << 20  # text whose representatives one task compares
 KNOWN = np.int64(-(1 << 63))  # in place of a document that needs no answer
 _SEPARATOR = 0xFF  # never a byte of UTF-8
 
@@ -182,6 +182,8 @@ def _repeated_ranges(docs: DataFrame, buckets: int) -> DataFrame:
         return pa.Table.from_batches(out, schema)
 
     def compare_group(doc: np.ndarray, at: np.ndarray, size: np.ndarray, own: np.ndarray, begin: np.ndarray, text: np.ndarray) -> list[pa.RecordBatch]:
+        within = np.arange(int(size.sum())) - np.repeat(np.cumsum(size) - size, size)
+        text, begin = text[np.repeat(begin, size) + within], np.cumsum(size) - size  # of this group only
         # Equal fragments are compared once, for the smallest document that has them.
         _, first, kind = np.unique(RangeHasher.of_bytes(text)(begin, begin + size), return_index=True, return_inverse=True)
         least = np.full(len(first), np.iinfo(np.int64).max)
