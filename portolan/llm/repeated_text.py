@@ -24,8 +24,9 @@ from portolan.llm.text import RangeHasher, slices, utf8
 
 LENGTH = 50
 PIECE = 16
+ASKED_BYTES = 512 << 10  # text whose fragments a task looks for at a time
 GROUPS = 16  # parts of a bucket that are compared one after the other
-BUCKET_BYTES = 8 << 20  # text whose representatives one task compares
+BUCKET_BYTES = 16 << 20  # text whose representatives one task compares
 KNOWN = np.int64(-(1 << 63))  # in place of a document that needs no answer
 _SEPARATOR = 0xFF  # never a byte of UTF-8
 
@@ -87,7 +88,7 @@ def _shared_hashes(docs: DataFrame, buckets: int) -> DataFrame:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
-            for part in slices(batch.column(1)):
+            for part in slices(batch.column(1), ASKED_BYTES):
                 names = batch.column(0).slice(done, len(part)).to_numpy()
                 done += len(part)
                 found, document, _, _ = fragments(*utf8(part))
@@ -134,7 +135,7 @@ def _repeated_ranges(docs: DataFrame, buckets: int) -> DataFrame:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
-            for part in slices(batch.column(1)):
+            for part in slices(batch.column(1), ASKED_BYTES):
                 names, rows = (batch.column(i).slice(done, len(part)).to_numpy() for i in (0, 3))
                 wanted = [np.frombuffer(b"".join(x), np.uint32) for x in batch.column(2).slice(done, len(part)).to_pylist()]
                 done += len(part)
