@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from portolan.operators import admission, booking, inserts
 from portolan.operators.legs import dense_ranks
+from portolan.session import cut_lineage
 from portolan.sources.requests import malformed
 from portolan.sources.schemas import STORED_SCHEMAS
 from portolan.streaming.batches import BatchLog
@@ -162,8 +163,8 @@ def ticket_booking_handler(spark: SparkSession, log: BatchLog, fl: booking.Fleet
         requests = firsts.filter(F.col("kind") == "ticket").select(*booking.TICKET_COLUMNS, "arrival")
         accepted_before = log.read("accepted", TICKET_SCHEMA, before=batch_id)
         used = log.read("outcomes", TICKET_OUTCOME_SCHEMA, before=batch_id).select("ticketid")
-        outcomes = admission.buy_tickets(fl, requests, ticket.unionByName(accepted_before), client,
-                                         order="arrival", used_ids=used)
+        outcomes = cut_lineage(admission.buy_tickets(fl, requests, ticket.unionByName(accepted_before), client,
+                                                     order="arrival", used_ids=used))
         log.write(batch_id, {"seen": firsts.select("request_seq"),
                              "outcomes": outcomes,
                              "accepted": admission.accepted_tickets(outcomes, requests)})
@@ -180,9 +181,9 @@ def manifest_booking_handler(spark: SparkSession, log: BatchLog, fl: booking.Fle
         requests = firsts.filter(F.col("kind") == "manifest").select(*booking.MANIFEST_COLUMNS, "arrival")
         earlier = log.read("outcomes", MANIFEST_OUTCOME_SCHEMA, before=batch_id)
         accepted_before = log.read("accepted", STORED_SCHEMAS["shipmanifest"], before=batch_id)
-        outcomes = admission.buy_manifests(fl, requests, shipmanifest.unionByName(accepted_before),
-                                           client, cargo, order="arrival",
-                                           id_base=int(top) + earlier.count())
+        outcomes = cut_lineage(admission.buy_manifests(fl, requests, shipmanifest.unionByName(accepted_before),
+                                                       client, cargo, order="arrival",
+                                                       id_base=int(top) + earlier.count()))
         log.write(batch_id, {"seen": firsts.select("request_seq"),
                              "outcomes": outcomes,
                              "accepted": admission.accepted_manifests(outcomes, requests)})
