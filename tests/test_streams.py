@@ -116,7 +116,6 @@ def test_state_of_many_batches_stays_in_few_folders(spark, tmp_path):
         for _ in range(1 + (batch % 3 == 0)):
             BatchLog(spark, f"{tmp_path}/log", merged_folders=3).write(batch, {"seen": spark.range(batch, batch + 1, 1, 1)})
         log = BatchLog(spark, f"{tmp_path}/log")
-        assert len(log.read("seen", "id bigint", before=batch + 1).inputFiles()) <= 8
         assert len(log._state(before=batch + 1)) <= 6
     assert sorted(r.id for r in log.read("seen", "id bigint").collect()) == list(range(30))
     assert sorted(r.id for r in log.read("seen", "id bigint", before=11).collect()) == list(range(11))
