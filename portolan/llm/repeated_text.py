@@ -25,7 +25,7 @@ from portolan.llm.text import RangeHasher, slices, utf8
 LENGTH = 50
 PIECE = 16
 ASKED_BYTES = 512 << 10  # text whose fragments a task looks for at a time
-GROUPS = 16  # parts of a bucket that are compared one after the other
+GROUPS = 64  # parts of a bucket that are compared one after the other
 BUCKET_BYTES = 16 << 20  # text whose representatives one task compares
 KNOWN = np.int64(-(1 << 63))  # in place of a document that needs no answer
 _SEPARATOR = 0xFF  # never a byte of UTF-8
@@ -112,22 +112,20 @@ def _shared_hashes(docs: DataFrame, buckets: int) -> DataFrame:
 
     def answer(table: pa.Table) -> pa.Table:
         hashes, names = _joined(table["hashes"], np.uint32), _joined(table["docs"], np.int64)
-        schema = pa.schema([("row", pa.int64()), ("hashes", pa.binary())])
-        if table["bucket"][0].as_py() < 0:
-            return pa.Table.from_batches(list(_packed({"hashes": hashes}, names, "row")), schema)
-        order = np.argsort(hashes)
-        hashes, names = hashes[order], names[order]
-        same = hashes[1:] == hashes[:-1]
-        shared = np.zeros(len(hashes), dtype=bool)
-        shared[1:] |= same
-        shared[:-1] |= same
-        shared &= names != KNOWN
-        out = list(_packed({"hashes": hashes[shared]}, names[shared], "row"))
-        return pa.Table.from_batches(out, schema)
+        if table["bucket"][0].as_py() >= 0:
+            order = np.argsort(hashes)
+            hashes, names = hashes[order], names[order]
+            same = hashes[1:] == hashes[:-1]
+            shared = np.zeros(len(hashes), dtype=bool)
+            shared[1:] |= same
+            shared[:-1] |= same
+            shared &= names != KNOWN
+            hashes, names = hashes[shared], names[shared]
+        return pa.table({"row": names, "hash": hashes.view(np.int32)})
 
     asked = docs.mapInArrow(ask, "bucket long, hashes binary, docs binary")
-    return (asked.groupBy("bucket").applyInArrow(answer, "row long, hashes binary")
-            .groupBy("row").agg(F.collect_list("hashes").alias("hashes")))
+    return (asked.groupBy("bucket").applyInArrow(answer, "row long, hash int")
+            .groupBy("row").agg(F.collect_list("hash").alias("hashes")))
 
 
 def _repeated_ranges(docs: DataFrame, buckets: int) -> DataFrame:
@@ -137,11 +135,11 @@ def _repeated_ranges(docs: DataFrame, buckets: int) -> DataFrame:
             done = 0
             for part in slices(batch.column(1), ASKED_BYTES):
                 names, rows = (batch.column(i).slice(done, len(part)).to_numpy() for i in (0, 3))
-                wanted = [np.frombuffer(b"".join(x), np.uint32) for x in batch.column(2).slice(done, len(part)).to_pylist()]
+                wanted = np.unique(batch.column(2).slice(done, len(part)).flatten().to_numpy()).view(np.uint32)
                 done += len(part)
                 data, offsets = utf8(part)
                 found, document, start, end = fragments(data, offsets)
-                keep = np.isin(found.astype(np.uint32), np.unique(np.concatenate(wanted)))
+                keep = np.isin(found.astype(np.uint32), wanted)
                 found, document, start, end = found[keep], document[keep], start[keep], end[keep]
                 doc, own, at = names[document], rows[document], start - offsets[document]
                 content = RangeHasher.of_bytes(data)(start, end)
