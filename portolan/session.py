@@ -65,12 +65,14 @@ def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = No
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
-    The cluster names it in ``spark.checkpoint.dir``.  Only when it is unset (a local run)
-    is a folder under the warehouse registered instead.
+    The cluster names it in ``spark.checkpoint.dir``.  Only a local session may leave it unset;
+    a folder under the warehouse is registered then.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a folder that all machines share")
         current = f"{warehouse_dir(spark)}/_checkpoints"
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(current)
