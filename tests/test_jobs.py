@@ -27,9 +27,9 @@ def test_parent_changes_count_all_children(spark):
     assert got == {("port", 1, "portincruise_portid_fkey"): 2, ("client", 7, "ticket_clientid_fkey"): 2, ("ship", 5, "ticket_shipid_cabinid_fkey"): 3}
 
 
-def test_nightly_run_reports_every_call_once(spark, sf_small, tmp_path):
-    written = jobs.booking_batch(spark, sf_small, f"{tmp_path}/run").collect()
-    calls = spark.read.parquet(f"{sf_small}/booking_request.parquet").select("request_seq").distinct().count()
-    assert len(written) == len({r.request_seq for r in written}) == calls
-    alone = {r.request_seq: (r.status, r.reason) for r in jobs.booking_outcomes(spark, sf_small).collect()}
-    assert {r.request_seq: (r.status, r.reason) for r in written if r.reason != "malformed"}.items() <= alone.items()
+def test_nightly_run_and_outcomes_agree(spark, odd_dir, tmp_path):
+    written = [tuple(r) for r in jobs.booking_batch(spark, odd_dir, f"{tmp_path}/run").collect()]
+    calls = spark.read.parquet(f"{odd_dir}/booking_request.parquet").select("request_seq").distinct().count()
+    assert len(written) == len({r[0] for r in written}) == calls
+    assert any("malformed" in r for r in written)
+    assert Counter(tuple(r) for r in jobs.booking_outcomes(spark, odd_dir).collect()) == Counter(written)
