@@ -38,8 +38,12 @@ BLOCKS = set("""address article aside blockquote body caption center dd details
 footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead
 tr ul""".split())
 # Elements whose text is not shown as text.
-UNSEEN = set("audio button canvas datalist head iframe math noscript object script select style svg template textarea title video".split())
+UNSEEN = set("audio button canvas datalist iframe math noscript object script select style svg template textarea title video".split())
 _VERBATIM = {"script", "style", "textarea", "title", "noscript", "iframe"}
+# What may stand in the head of a page; anything else begins its body, even if no tag says so.
+_IN_HEAD = set("base basefont bgsound head link meta noscript script style template title".split())
+# A name such as "with-sidebar" tells what stands beside the element, not what it is.
+_BESIDE = set("has hide no show with without".split())
 _ENDS_ITS_KIND = {"li", "td", "th", "tr", "dt", "dd", "p"}
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^"'>]|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*(?:>|\Z)|<[a-zA-Z][^<>]*\Z""", re.S)
@@ -57,12 +61,19 @@ class Page:
     texts: list[tuple[int, str, int]] = field(default_factory=list)  # element, text, characters in links
 
 
+def _hints(attributes: str) -> list[str]:
+    """Words of the names that an element has, in lower case."""
+    names = (name for m in _NAMING.finditer(attributes) for name in (m[1] or m[2] or m[3] or "").split())
+    words = ([w.lower() for w in _WORD.findall(name)] for name in names)
+    return [w for name in words if name and name[0] not in _BESIDE for w in name]
+
+
 def parse(html: str) -> Page:
     """Read a page as browsers roughly do: tags may be missing, unclosed or badly nested."""
     page = Page(["html"], [[]], [-1], [])
     stack = [0]
     parts: list[str] = []
-    linked, in_link, at, hidden = 0, False, 0, 0
+    linked, in_link, at, hidden, in_head = 0, False, 0, 0, False
 
     def flush() -> None:
         nonlocal linked
@@ -74,13 +85,14 @@ def parse(html: str) -> Page:
 
     position = 0
     while (tag := _TAG.search(html, position)) is not None:
-        if not hidden and tag.start() > at:
+        if not (hidden or in_head) and tag.start() > at:
             parts.append(html[at: tag.start()])
             linked += (tag.start() - at) * in_link
         at = position = tag.end()
         if not tag[2]:
             continue
         name, closing = tag[2].lower(), bool(tag[1])
+        in_head = name in _IN_HEAD and (in_head or name == "head") and not (name == "head" and closing)
         if name in UNSEEN:
             if name in _VERBATIM and not closing:
                 end = re.compile(rf"</{name}[^>]*>", re.I).search(html, at)
@@ -105,12 +117,12 @@ def parse(html: str) -> Page:
                 stack.pop()
             if name == "hr":
                 continue
-            hints = [name, *(w.lower() for m in _NAMING.finditer(tag[3]) for w in _WORD.findall(m[1] or m[2] or m[3] or ""))]
+            hints = [name, *_hints(tag[3])]
             page.tags.append(name)
             page.names.append(hints)
             page.parents.append(stack[-1] if stack else 0)
             stack.append(len(page.tags) - 1)
-    if not hidden:
+    if not (hidden or in_head):
         parts.append(html[at:])
     flush()
     return page

@@ -114,6 +114,7 @@ def train(docs: DataFrame, labelled: DataFrame, label_col: str, id_col: str = "d
     chosen = (labelled.filter(label.isin(0, 1) & F.col(id_col).isNotNull()).select(F.col(id_col).alias("chosen"), label.alias("label")).distinct()
               .withColumn("n", F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("chosen", F.lit(5)), "chosen")))
               .filter(F.col("n") <= per_class))
-    rows = (docs.join(F.broadcast(chosen), F.col(id_col) == F.col("chosen"))  # at most 2 * per_class rows
-            .select("chosen", "label", F.coalesce(text_col, F.lit("")).alias("text")).dropDuplicates(["chosen"]).toPandas().sort_values("chosen"))
+    texts = docs.select(F.col(id_col).alias("doc"), F.coalesce(text_col, F.lit("")).alias("text"))
+    rows = (texts.join(F.broadcast(chosen), F.col("doc") == F.col("chosen"))  # at most 2 * per_class rows
+            .select("chosen", "label", "text").dropDuplicates(["chosen"]).toPandas().sort_values("chosen"))
     return fit(rows["text"].tolist(), rows["label"].to_numpy(np.int64))

@@ -198,3 +198,22 @@ def test_main_text(spark):
     pages = spark.createDataFrame([(page.format(i),) for i in range(30)] + [(None,), ("",)], "html string")
     got = [r[0] for r in pages.select(main_text.extract("html", main_text.train(pages))).collect()]
     assert got == [f"Head {i}\nSome & more text {i}.\nSecond" for i in range(30)] + ["", ""]
+
+
+def test_main_text_of_odd_pages(spark):
+    # Made-up pages: a head that never ends, and a class that names what stands beside the article.
+    page = ('<html><head><title>T</title></head><body><nav><a href="/">Home</a></nav><article><h1>Head {0}</h1><p>Some more text {0}.'
+            '</article><footer>Imprint</footer></body>')
+    model = main_text.train(spark.createDataFrame([(page.format(i),) for i in range(30)], "html string"))
+    odd = [page.format(1).replace("</head><body>", ""), page.format(2).replace("<article>", "<article class='post with-sidebar'>"), "<head><title>only</title>"]
+    got = [r[0] for r in spark.createDataFrame([(p,) for p in odd], "html string").coalesce(1).select(main_text.extract("html", model)).collect()]
+    assert got == ["Head 1\nSome more text 1.", "Head 2\nSome more text 2.", ""]
+
+
+def test_quality_model_with_clashing_columns(spark):
+    rows = [(i, "green river under the house " * 5 if i % 2 else "## $$ ALL CAPS " * 5, i % 2) for i in range(40)]
+    docs = spark.createDataFrame([(i, t, "x", "y") for i, t, _ in rows], "doc_id long, text string, label string, chosen string")
+    labelled = spark.createDataFrame([(i, q) for i, _, q in rows], "doc_id long, quality int")
+    model = quality_model.train(docs, labelled, label_col="quality")
+    scores = docs.select("doc_id", model.score("text").alias("score")).collect()
+    assert all((r.score > 0.5) == bool(r.doc_id % 2) for r in scores)
