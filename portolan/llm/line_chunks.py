@@ -3,8 +3,8 @@
 A passage of several lines repeats exactly if every run of ``min_lines`` neighbouring lines in it
 does.  So a window of that many lines slides over every text, line by line, and a line goes if any
 window over it stands earlier in the corpus: repeated passages go as a whole, wherever they begin
-and whatever surrounds them.  Hashes only choose what to compare; windows count as equal if their
-bytes are.
+and whatever surrounds them.  Only lines with a word count: a heading and the blank line behind it are
+no passage.  Hashes only choose what to compare; windows count as equal if their bytes are.
 """
 
 from __future__ import annotations
@@ -27,38 +27,44 @@ def _let(value: Column, body) -> Column:
     return F.get(F.transform(F.array(value), body), 0)
 
 
+def _worded(lines: Column) -> Column:
+    """The lines that are not blank, with their numbers."""
+    numbered = F.transform(lines, lambda line, i: F.struct(i.alias("i"), line.alias("line")))
+    return F.filter(numbered, lambda x: x["line"].rlike(r"\S"))
+
+
 def windows(text: Column, size: int = MIN_LINES) -> Column:
-    """All runs of ``size`` neighbouring lines, by first line; none for shorter and null texts."""
+    """All runs of ``size`` neighbouring lines with words, in order; none for shorter and null texts."""
     starts = lambda lines: F.when(F.size(lines) >= size, F.sequence(F.lit(0), F.size(lines) - size)).otherwise(F.array().cast("array<int>"))
-    joined = lambda lines, i: F.concat_ws("\n", *(F.get(lines, i + k) for k in range(size)))
-    return _let(_lines(text), lambda lines: F.transform(starts(lines), lambda i: joined(lines, i)))
+    joined = lambda lines, i: F.concat_ws("\n", *(F.get(lines, i + k)["line"] for k in range(size)))
+    return _let(_worded(_lines(text)), lambda lines: F.transform(starts(lines), lambda i: joined(lines, i)))
 
 
 def _left(lines: Column, drop: Column, size: int) -> Column:
     """Numbers of the lines outside the windows that begin at ``drop``, an ascending array.
 
-    White space alone between two of these windows goes with them.
+    Blank lines between two lines that go, go with them.
     """
-    def covered(start: Column, k: Column) -> Column:
-        following = F.get(drop, k + 1)
-        between = F.slice(lines, start + size + 1, F.greatest(following - start - size, F.lit(0)))
-        blank = following.isNotNull() & ~F.exists(between, lambda line: line.rlike(r"\S"))
-        return F.sequence(start, F.when(blank, F.greatest(following - 1, start)).otherwise(start + size - 1))
+    gone = F.array_distinct(F.flatten(F.transform(drop, lambda start: F.sequence(start, start + size - 1))))
+
+    def covered(worded: Column, gone: Column) -> Column:
+        until = lambda n, k: F.when(F.get(gone, k + 1) == n + 1, F.get(worded, n + 1)["i"] - 1).otherwise(F.get(worded, n)["i"])
+        return F.flatten(F.transform(gone, lambda n, k: F.sequence(F.get(worded, n)["i"], until(n, k))))
 
-    return F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.flatten(F.transform(drop, covered)))
+    removed = _let(F.struct(_worded(lines).alias("worded"), gone.alias("gone")), lambda x: covered(x["worded"], x["gone"]))
+    return F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
 
 
 def drop_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_lines: int = MIN_LINES) -> DataFrame:
-    """Remove from every text the passages of ``min_lines`` or more lines that stand earlier in the corpus.
+    """Remove from every text the passages of ``min_lines`` or more lines with words that stand earlier in the corpus.
 
     Earlier means in a row with a smaller id (null first, then by text), or before in the same
-    text without overlap.  Passages of white space alone stay.  Rows that repeat both id and text
+    text without overlap.  Blank lines inside a passage do not tell passages apart.  Rows that repeat both id and text
     are one document and are treated alike.  A null text stays null.  Adds the column
     ``removed_lines``, replacing one of that name; other columns and the number of rows do not change.
     """
     docs = docs.drop("removed_lines")
-    every = (docs.select(text_key(id_col, text_col).alias("key"), F.posexplode(windows(F.col(text_col), min_lines)).alias("n", "passage"))
-             .filter(F.col("passage").rlike(r"\S")))
+    every = docs.select(text_key(id_col, text_col).alias("key"), F.posexplode(windows(F.col(text_col), min_lines)).alias("n", "passage"))
     often = cut_lineage(every.groupBy(F.xxhash64("passage").alias("hash")).count().filter("count > 1").select("hash"))
     repeated = cut_lineage(every.join(small(often), F.xxhash64("passage") == F.col("hash"), "left_semi"))
     # Written, so that the join can split a very common passage over several tasks.

@@ -40,3 +40,10 @@ def test_blank_lines(spark):
     texts = ["a\n\n\n\n\nb\nc", "new\na\n\n\n\n\nb\nend", "p\n\n\n\nq"]
     rows = line_chunks.drop_repeated(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     assert {r.doc_id: r.text for r in rows} == {0: texts[0], 1: "new\nend", 2: texts[2]}
+
+
+def test_a_heading_alone_is_no_passage(spark):
+    texts = ["Introduction\n\nfirst text\nmore", "Introduction\n\nother text\nelse", None, "x\n\nIntroduction\n \nfirst text\n\ny"]
+    docs = spark.createDataFrame([*enumerate(texts), (None, "p\nq"), (None, "p\nq")], "doc_id long, text string")
+    rows = line_chunks.drop_repeated(docs).collect()
+    assert {r.doc_id: r.text for r in rows} == {0: texts[0], 1: texts[1], 2: None, 3: "x\n\n\ny", None: "p\nq"}
