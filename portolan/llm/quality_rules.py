@@ -2,9 +2,8 @@
 
 Every document gets a set of counts.  For each language and source, mergeable quantile
 sketches summarise the rates made from them, and a document is dropped if one of its rates
-lies far outside what is usual where it comes from.  A source with few documents borrows the
-merged sketches of its language.  A language with few documents keeps its own sketches, as
-another language may write in quite another way, but gets wider fences.
+lies far outside what is usual where it comes from.  A source with few documents is judged by
+its own sketches too, as others may write in quite another way, but gets wider fences.
 """
 
 from __future__ import annotations
@@ -37,7 +36,7 @@ RATES: dict[str, tuple[str, float]] = {
     "word_length": ("word_chars / n_words", 3.0),
 }
 REACH = 6.0  # fences lie this many quartile distances from the median
-MIN_GROUP = 100  # documents a source needs for sketches of its own, and a language for fences as narrow as REACH
+MIN_GROUP = 100  # documents that a language needs in a source for fences as narrow as REACH
 
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _CAPITALS = np.isin(np.arange(256), list(range(65, 91)))
@@ -103,16 +102,16 @@ def text_counts(texts: pa.Array) -> pa.Array:
         [pa.array(np.concatenate(x).astype(np.int64)) for x in zip(*parts)], names=COUNTS)
 
 
-def _fences(sketches: DataFrame, keys: list[str], level: str) -> DataFrame:
+def _fences(sketches: DataFrame) -> DataFrame:
     """Lower and upper fence of every rate from a group's sketches, wider the fewer documents it has."""
     wider = F.greatest(F.sqrt(F.lit(MIN_GROUP) / F.col("docs")), F.lit(1.0))
-    columns: list[Column] = [F.col("docs").alias(f"docs_{level}")]
+    columns: list[Column] = []
     for rate, (_, least) in RATES.items():
         low, mid, high = (F.kll_sketch_get_quantile_double(rate, F.lit(q)) for q in (0.25, 0.5, 0.75))
         columns.append(F.struct(
             (mid - wider * F.greatest((mid - low) * REACH, F.lit(least))).alias("low"),
-            (mid + wider * F.greatest((high - mid) * REACH, F.lit(least))).alias("high")).alias(f"{rate}_{level}"))
-    return sketches.select(*keys, *columns)
+            (mid + wider * F.greatest((high - mid) * REACH, F.lit(least))).alias("high")).alias(f"fence_{rate}"))
+    return sketches.select("g_lang", "g_source", *columns)
 
 
 def judge(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", source_col: str = "source") -> DataFrame:
@@ -135,12 +134,8 @@ def judge(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", sourc
     flat = counted.filter(~failed).select(F.col(lang).alias("g_lang"), F.col(source).alias("g_source"), *(x.alias(n) for n, x in c.items()))
     by_source = flat.groupBy("g_lang", "g_source").agg(
         F.count("*").alias("docs"), *(F.kll_sketch_agg_double(F.try_divide(*e.split(" / "))).alias(r) for r, (e, _) in RATES.items()))
-    merged = [F.sum("docs").alias("docs"), *(F.kll_merge_agg_double(r).alias(r) for r in RATES)]
-    by_lang = by_source.groupBy("g_lang").agg(*merged)
-    fences = (_fences(by_source, ["g_lang", "g_source"], "source")
-              .join(_fences(by_lang, ["g_lang"], "lang"), "g_lang"))
-    fences = fences.select("g_lang", "g_source", *(
-        F.when(F.col("docs_source") >= MIN_GROUP, F.col(f"{r}_source")).otherwise(F.col(f"{r}_lang")).alias(f"fence_{r}") for r in RATES))
+    # A small source of unusual texts, such as code, is judged by itself too, with wider fences.
+    fences = _fences(by_source)
 
     joined = counted.join(small(cut_lineage(fences)), (F.col(lang) == F.col("g_lang")) & (F.col(source) == F.col("g_source")), "left")
     usual = []

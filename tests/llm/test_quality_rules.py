@@ -17,3 +17,12 @@ def test_rare_language_with_few_spaces(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").selectExpr("*", "'web' as source")
     kept = {r.doc_id for r in quality_rules.judge(docs).filter("quality.kept").collect()}
     assert kept == {doc_id for doc_id, *_ in rows} - {2000}
+
+
+def test_small_source_of_unusual_texts(spark):
+    pick = random.Random(3)
+    prose = lambda: " ".join(pick.choice(["river", "house", "green", "walks", "under", "stone"]) for _ in range(40))
+    code = lambda: " ".join(f"x{pick.randint(1, 99)}=f({pick.choice('abc')});" for _ in range(40))
+    rows = [(i, prose(), "en", "web") for i in range(200)] + [(1000 + i, code(), "en", "code") for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert quality_rules.judge(docs).filter("NOT quality.kept").isEmpty()
