@@ -124,8 +124,9 @@ def judge(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", sourc
     """
     docs = docs.drop("quality")
     lang, source, counts = free_name(docs, "_lang", "_source", "_counts")
-    # Written once: the sketches and the verdict read the same counts.
-    docs = cut_lineage(docs.withColumn(counts, text_counts(F.col(text_col))))
+    # The sketches and the verdict each count anew, which takes less than storing all texts again.
+    # A function that may not be repeated is evaluated once for all columns that use it.
+    docs = docs.withColumn(counts, text_counts.asNondeterministic()(F.col(text_col)))
     counted = docs.withColumns({lang: F.coalesce(F.concat(F.lit("="), F.col(lang_col)), F.lit("")),
                                 source: F.coalesce(F.concat(F.lit("="), F.col(source_col)), F.lit(""))})
     c = {name: F.col(f"{counts}.{name}") for name in COUNTS}
