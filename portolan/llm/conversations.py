@@ -222,7 +222,7 @@ def _first_pass(batches: Iterator[pa.RecordBatch], block_turns: int) -> Iterator
         edits = best_edits(turns, begin[whole], end[whole], np.zeros(len(leave), np.int64), leave)
         split = np.flatnonzero(~whole)
         cost, rank = forward(turns, np.repeat(begin[split], 4), np.repeat(end[split], 4), np.tile(np.arange(4), len(split)))
-        ways = iter(np.stack([cost, rank], axis=1).reshape(len(split), -1))
+        ways = iter(np.stack([cost, rank], axis=1).reshape(len(split), 4 * 2 * 4))
         rows = []
         for b, a, z in zip(blocks, begin, end):
             initials = [role[:1] for role in b.roles]

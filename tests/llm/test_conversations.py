@@ -83,3 +83,14 @@ def test_repair_equals_search(spark, talks, block_turns, partitions):
 def test_no_conversations(spark):
     empty = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
     assert conversations.repair_report(empty, empty).count() == 0
+
+
+def test_many_short_conversations_in_one_task(spark):
+    turns = spark.range(15_000).selectExpr("id as conv_id", "explode(array(named_struct('turn', 0L, 'role', 'user', 'text', 'Why?'), "
+                                           "named_struct('turn', 1L, 'role', 'assistant', 'text', 'So.'))) as t").select("conv_id", "t.*")
+    spark.conf.set("spark.sql.shuffle.partitions", 1)
+    try:
+        found = conversations.repair_report(turns, turns.select("conv_id").distinct()).groupBy("cost", "audit").count().collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", 8)
+    assert [tuple(r) for r in found] == [(0, "KK", 15_000)]
