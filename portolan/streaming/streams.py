@@ -25,10 +25,13 @@ from portolan.streaming.batches import BatchLog
 _ROW_BITS = 40
 
 
-def file_stream(spark: SparkSession, source: str, table: str, max_files: int = 1) -> DataFrame:
+def file_stream(spark: SparkSession, source: str, table: str, max_files: int = 1,
+                max_bytes: int | None = None) -> DataFrame:
     """A stream of one stored table's files (``source`` is a folder or glob) with each row's
-    file and row number, which give stored order."""
-    return (spark.readStream.schema(STORED_SCHEMAS[table]).option("maxFilesPerTrigger", max_files)
+    file and row number, which give stored order.  A micro-batch takes ``max_files`` files or, if
+    given, as many as fit in ``max_bytes``."""
+    limit = ("maxBytesPerTrigger", max_bytes) if max_bytes else ("maxFilesPerTrigger", max_files)
+    return (spark.readStream.schema(STORED_SCHEMAS[table]).option(*limit)
             .parquet(source)
             .withColumn("_file", F.struct(F.col("_metadata.file_modification_time").alias("time"),
                                           F.col("_metadata.file_path").alias("path")))

@@ -11,6 +11,7 @@ import pytest
 
 import serial_booking as serial
 from portolan.operators import booking
+from portolan.plans import jobs
 from portolan.sources.tables import read_tables
 from portolan.streaming import streams
 from portolan.streaming.batches import BatchLog
@@ -147,3 +148,11 @@ def test_restart_continues_without_loss_or_repeats(spark, small):
            for r in rows}
     assert len(rows) == len(got)
     assert got == serial.buy_tickets(serial.Tables(small, arrival_order=True))
+
+
+def test_small_files_share_a_batch(spark, small, tmp_path):
+    parts = _split(small, "booking_request", 5)
+    os.symlink(parts, f"{tmp_path}/booking_request.parquet")
+    found = jobs.request_stream_ingest(spark, str(tmp_path), state_dir=f"{tmp_path}/state")
+    assert len(BatchLog(spark, f"{tmp_path}/state/output").committed()) == 1
+    assert found.count() == read_tables(spark, small)["booking_request"].select("request_seq").distinct().count()
