@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from portolan.operators import approx
 from portolan.operators.legs import stop_index
 from portolan.operators.segments import BLOCK_STOPS, legs_of
 
@@ -23,3 +24,13 @@ def test_legs_are_not_shuffled(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert found == sorted((lo, hi, 2 * i) for lo, hi in spans for i in range(lo, hi))
     assert plan.index("Generate") < plan.index("Exchange")
+
+
+def test_sketches_of_small_groups_are_small(spark):
+    rows = spark.range(6000).selectExpr("id % 2000 as g", "id as v")
+    counted = rows.groupBy("g").agg(approx.estimated_distinct("v", approx.RSD).alias("n"))
+    assert [tuple(r) for r in counted.groupBy("n").count().collect()] == [(3, 2000)]
+    bookings = spark.createDataFrame([(1, 1, 1)], "clientid long, fromport long, paymentdate long")
+    stops = spark.createDataFrame([(1, 1)], "numberincruise long, cruiseid long")
+    # An aggregate over plain rows keeps room for a full sketch in every group.
+    assert " HashAggregate" not in _plan(approx.approx_cruise_clients(bookings, bookings, stops, stops)).replace("+- ", " ")
