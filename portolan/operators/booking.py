@@ -172,7 +172,8 @@ def first_full_ticket_leg(fl: Fleet, rated: DataFrame, ticket: DataFrame) -> Dat
     key = ["shipid", "cabinid"]
     spans = rated.select("request_seq", *key, "lo", "hi", "sees_holds")
     stored = span_bounds(ticket.select(*key, "fromport", "toport", "paymentdate"), fl.stops)
-    ahead = Window.partitionBy(*key).orderBy("lo").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    # Backwards, as a frame that runs to the end is computed anew for every row.
+    ahead = Window.partitionBy(*key).orderBy(F.desc("lo")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     next_full = lambda load: F.min(F.when(load >= F.col("seats"), F.col("lo"))).over(ahead)
     profile = (load_profile(stored, paid_and_held(F.lit(1)), key, spans).join(fl.cabin_rates.select(*key, "seats"), key)
                .select(*key, "lo", next_full(F.col("paid")).alias("_by_paid"), next_full(F.col("paid") + F.col("held")).alias("_by_all")))

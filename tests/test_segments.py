@@ -5,6 +5,7 @@ from __future__ import annotations
 from portolan.operators import approx
 from portolan.operators.legs import stop_index
 from portolan.operators.segments import BLOCK_STOPS, legs_of
+from portolan.plans import jobs
 
 
 def _plan(df) -> str:
@@ -34,3 +35,7 @@ def test_sketches_of_small_groups_are_small(spark):
     stops = spark.createDataFrame([(1, 1)], "numberincruise long, cruiseid long")
     # An aggregate over plain rows keeps room for a full sketch in every group.
     assert " HashAggregate" not in _plan(approx.approx_cruise_clients(bookings, bookings, stops, stops)).replace("+- ", " ")
+
+
+def test_next_full_leg_takes_one_pass(spark, sf_small):
+    assert "unboundedfollowing" not in _plan(jobs.quote_tickets(spark, sf_small)).lower()
