@@ -27,14 +27,13 @@ def test_legs_are_not_shuffled(spark):
     assert plan.index("Generate") < plan.index("Exchange")
 
 
-def test_sketches_of_small_groups_are_small(spark):
-    rows = spark.range(6000).selectExpr("id % 2000 as g", "id as v")
-    counted = rows.groupBy("g").agg(approx.estimated_distinct("v", approx.RSD).alias("n"))
-    assert [tuple(r) for r in counted.groupBy("n").count().collect()] == [(3, 2000)]
-    bookings = spark.createDataFrame([(1, 1, 1)], "clientid long, fromport long, paymentdate long")
-    stops = spark.createDataFrame([(1, 1)], "numberincruise long, cruiseid long")
-    # An aggregate over plain rows keeps room for a full sketch in every group.
-    assert " HashAggregate" not in _plan(approx.approx_cruise_clients(bookings, bookings, stops, stops)).replace("+- ", " ")
+def test_one_sketch_at_a_time(spark):
+    bookings = spark.range(6000).selectExpr("id as clientid", "id % 2000 as fromport", "1 as paymentdate")
+    stops = spark.range(2000).selectExpr("id as numberincruise", "id as cruiseid")
+    counted = approx.approx_cruise_clients(bookings, bookings, stops, stops)
+    assert [tuple(r) for r in counted.groupBy("clients_est").count().collect()] == [(3.0, 2000)]
+    # A hash aggregate would hold a sketch for each cruise.
+    assert "HashAggregate" not in _plan(counted)
 
 
 def test_next_full_leg_takes_one_pass(spark, sf_small):
