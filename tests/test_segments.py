@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import groupby
+
 from portolan.operators import approx
 from portolan.operators.legs import stop_index
 from portolan.operators.segments import BLOCK_STOPS, legs_of
@@ -27,6 +29,17 @@ def test_legs_are_not_shuffled(spark):
     assert plan.index("Generate") < plan.index("Exchange")
 
 
+def test_equal_parts_of_a_block_are_listed_together(spark):
+    stops = stop_index(spark.range(2 * BLOCK_STOPS).selectExpr("id as numberincruise", "id div 5 as cruiseid", "id as portid"))
+    segments = spark.range(60, numPartitions=6).selectExpr("id % 3 as lo", "10 + id % 3 as hi")
+    rows = [r["lo"] for r in legs_of(segments, stops).collect()]
+    assert sorted(lo for lo, _ in groupby(rows)) == [0, 1, 2]
+
+
+def test_copies_of_calls_are_sorted_out_once(spark, sf_small):
+    assert "booking_request.parquet" not in _plan(jobs.quote_manifests(spark, sf_small))
+
+
 def test_one_sketch_at_a_time(spark):
     bookings = spark.range(6000).selectExpr("id as clientid", "id % 2000 as fromport", "1 as paymentdate")
     stops = spark.range(2000).selectExpr("id as numberincruise", "id as cruiseid")
