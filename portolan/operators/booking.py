@@ -39,10 +39,11 @@ MANIFEST_COLUMNS = ["request_seq", "shipid", "clientid", "fromport", "toport", "
 
 def distinct_requests(booking_request: DataFrame, kind: str) -> DataFrame:
     """One row per ``request_seq`` of the given kind (repeated deliveries are copies).  Stored,
-    as every use of them would sort out the copies again."""
+    as every use of them would sort out the copies again.  Few have copies, so grouping before the
+    shuffle would only sort every request once more."""
     cols = TICKET_COLUMNS if kind == "ticket" else MANIFEST_COLUMNS
     return cut_lineage(booking_request.filter(F.col("kind") == kind).select(*cols)
-                       .dropDuplicates(["request_seq"]))
+                       .repartition("request_seq").dropDuplicates(["request_seq"]))
 
 
 @dataclass
