@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from portolan.llm import decontamination, jobs, mixing, near_duplicates, quality_rules, records
 from portolan.llm.tables import read_table
-from portolan.session import checkpoint_dir, cut_lineage, run_id
+from portolan.session import BATCH_BYTES, BATCH_CONF, checkpoint_dir, cut_lineage, run_id
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that pass the quality rules."""
+    """Documents that pass the quality rules.  Stages run when their result is used, so the limit
+    on batches stays set for the session."""
+    spark.conf.set(BATCH_CONF, str(BATCH_BYTES))
     return quality_rules.judge(docs).filter("quality.kept").select(*docs.columns)
 
 

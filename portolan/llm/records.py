@@ -31,10 +31,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from portolan.llm.text import RangeHasher, slices, utf8
-from portolan.session import cut_lineage
+from portolan.session import cut_lineage, small_batches
 
-FILE_BYTES = 32 << 20  # text per file; a reader holds one file in memory
-KNOWN_PIECES = 3_000_000  # pieces that a worker remembers
+FILE_BYTES = 8 << 20  # text per file; a reader holds one file in memory, several times over
+KNOWN_PIECES = 1_000_000  # pieces that a worker remembers
 JOINED_PIECES = 1000  # new pieces in one text for the tokenizer
 WINDOW_BYTES = 1 << 19  # text that is hashed at a time, also within a long document
 NULL_ID = -(1 << 63)
@@ -213,9 +213,10 @@ def write_records(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0,
                 out = [frame(i, np.append(ids, np.uint32(end_id)), width) for i, ids in zip(names, encoder(part))]
                 yield pa.record_batch([pa.array(out, pa.binary())], ["value"])
 
-    (ordered.mapInArrow(encode, "value binary").select(F.col("value").cast("string"))
-     .write.option("compression", "none").option("lineSep", "\n").text(f"{path}/data"))
-    _index(spark, path).write.parquet(f"{path}/index")
+    with small_batches(spark):
+        (ordered.mapInArrow(encode, "value binary").select(F.col("value").cast("string"))
+         .write.option("compression", "none").option("lineSep", "\n").text(f"{path}/data"))
+        _index(spark, path).write.parquet(f"{path}/index")
     return spark.read.parquet(f"{path}/index")
 
 
